@@ -1,0 +1,64 @@
+"""Each region job against its plain-SQL statement, on sf0.01 and on the odd-rows copy."""
+
+import pytest
+
+from geoslice.operators import region_sql as sql
+from geoslice.plans import region_jobs as jobs
+from tests.compare import assert_same_rows
+
+CASES = [
+    (jobs.normalize_validity, sql.NORMALIZED_VALIDITY_SQL),
+    (jobs.validity_boundaries, sql.VALIDITY_BOUNDARIES_SQL),
+    (jobs.time_slices, sql.TIME_SLICES_SQL),
+    (jobs.slice_members, sql.SLICE_MEMBERS_SQL),
+    (jobs.slice_members_exclusive, sql.SLICE_MEMBERS_EXCLUSIVE_SQL),
+    (jobs.sliced_regions, sql.SLICED_REGIONS_SQL),
+    (jobs.sliced_regions_dedupe, sql.SLICED_REGIONS_DEDUPE_SQL),
+    (jobs.sliced_regions_exclusive, sql.SLICED_REGIONS_EXCLUSIVE_SQL),
+    (jobs.select_layer, sql.KEMBARA_WOOD_PULP_2021_SQL),
+    (jobs.layer_as_of_year, sql.LAYERS_AS_OF_2021_SQL),
+    (jobs.mappable_regions, sql.MAPPABLE_REGIONS_SQL),
+    (jobs.region_catalog, sql.REGION_CATALOG_SQL),
+    (jobs.layer_paths, sql.LAYER_PATHS_SQL),
+    (jobs.order_catalog, sql.ORDERED_CATALOG_SQL),
+    (jobs.filter_countries, sql.CATALOG_KB_WP_SQL),
+    (jobs.distinct_levels, sql.LEVELS_KB_WP_SQL),
+    (jobs.catalog_path_collisions, sql.CATALOG_PATH_COLLISIONS_SQL),
+    (jobs.split_layers, sql.SPLIT_LAYERS_SQL),
+    (jobs.layer_feature_counts, sql.LAYER_FEATURE_COUNTS_SQL),
+    (jobs.country_layer_summary, sql.COUNTRY_LAYER_SUMMARY_SQL),
+    (jobs.region_slice_history, sql.REGION_SLICE_HISTORY_SQL),
+    (jobs.duplicate_version_report, sql.DUPLICATE_VERSION_REPORT_SQL),
+    (jobs.boundary_only_rows, sql.BOUNDARY_ONLY_ROWS_SQL),
+    (jobs.repeated_versions, sql.REPEATED_VERSIONS_SQL),
+    (jobs.region_id_conflicts, sql.REGION_ID_CONFLICTS_SQL),
+    (jobs.regions_by_year, sql.REGIONS_BY_YEAR_SQL),
+    (jobs.slice_changes, sql.SLICE_CHANGES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_job_matches_sql(spark, data_root, folder, job, statement):
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(job(spark, data_dir), data_dir, statement)
+
+
+def test_approx_regions_within_bound(spark, sf001):
+    from tests.compare import duckdb_rows
+    df = jobs.approx_regions_per_layer(spark, sf001)
+    _, exact = duckdb_rows(sf001, sql.SLICING_CTE + """
+        SELECT country, left(region_id, 2), level, node_type_slug, node_type_name, year_start, year_end,
+               count(*), count(DISTINCT region_id) FROM sliced
+        WHERE geometry IS NOT NULL AND node_type_slug IS NOT NULL AND length(region_id) >= 1
+        GROUP BY ALL""")
+    truth = {tuple(r[:7]): (r[7], r[8]) for r in exact}
+    got = df.collect()
+    assert len(got) == len(truth)
+    for r in got:
+        count, distinct = truth[tuple(r[:7])]
+        assert r["regions_count"] == count
+        if distinct <= 10:
+            assert r["approx_regions"] == distinct
+        else:
+            assert abs(r["approx_regions"] - distinct) <= 0.05 * distinct
