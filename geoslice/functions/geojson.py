@@ -106,16 +106,24 @@ def _member_problem(v: Column) -> Column:
             .otherwise(_simple_problem(v)))
 
 
-def geometry_problem(text: Column) -> Column:
+def parse_geometry(text: Column) -> Column:
+    """Parse GeoJSON text once into a variant (NULL when it is not JSON)."""
+    return F.try_parse_json(text)
+
+
+def geometry_problem(text: Column, v: Column | None = None) -> Column:
     """Why a GeoJSON geometry text is invalid, or NULL when it is valid (NULL text is valid).
 
-    Checks in order: ``not_json`` (empty or unparseable), ``not_object``,
-    ``bad_type`` (missing or not one of the seven types, case-sensitive),
-    ``bad_coordinates`` (not nested to the type's depth with positions of 2 or 3
-    numbers; collections check each member), ``bad_ring`` (a ring with fewer
-    than 4 positions or not closed).
+    ``v`` is the text already parsed with :func:`parse_geometry`, when the
+    caller keeps it as a column to parse only once.  Checks in order:
+    ``not_json`` (empty or unparseable), ``not_object``, ``bad_type`` (missing
+    or not one of the seven types, case-sensitive), ``bad_coordinates`` (not
+    nested to the type's depth with positions of 2 or 3 numbers; collections
+    check each member), ``bad_ring`` (a ring with fewer than 4 positions or not
+    closed).
     """
-    v = F.try_parse_json(text)
+    if v is None:
+        v = parse_geometry(text)
     gtype = F.try_variant_get(v, "$.type", "string")
     members = F.try_variant_get(v, "$.geometries", "array<variant>")
     member_problems = F.filter(F.transform(members, _member_problem), lambda p: p.isNotNull())
@@ -129,9 +137,9 @@ def geometry_problem(text: Column) -> Column:
             .otherwise(_simple_problem(v)))
 
 
-def geometry_type(text: Column) -> Column:
-    """The GeoJSON ``type`` member of a geometry text (no validation)."""
-    return F.try_variant_get(F.try_parse_json(text), "$.type", "string")
+def geometry_type(v: Column) -> Column:
+    """The GeoJSON ``type`` member of a parsed geometry (no validation)."""
+    return F.try_variant_get(v, "$.type", "string")
 
 
 def _lift(v: Column) -> Column:
@@ -147,9 +155,8 @@ def _lift(v: Column) -> Column:
             .when(gtype == "MultiPolygon", get(4)))
 
 
-def geometry_members(text: Column) -> Column:
-    """The member list of a (valid) geometry text; NULL for NULL or unparseable text."""
-    v = F.try_parse_json(text)
+def geometry_members(v: Column) -> Column:
+    """The member list of a parsed (valid) geometry; NULL for NULL or unparseable text."""
     gtype = F.try_variant_get(v, "$.type", "string")
     members = F.try_variant_get(v, "$.geometries", "array<variant>")
 
@@ -212,18 +219,18 @@ def members_to_json(members: Column, collection: Column) -> Column:
             .otherwise(_member_json(F.try_element_at(members, F.lit(1)))))
 
 
-def normalize_geometry_text(text: Column, digits: int = 9) -> Column:
-    """Re-emit a valid geometry text with coordinates rounded to ``digits`` decimals."""
-    members = geometry_members(text)
+def normalize_geometry_text(v: Column, digits: int = 9) -> Column:
+    """Re-emit a valid parsed geometry with coordinates rounded to ``digits`` decimals."""
+    members = geometry_members(v)
     return members_to_json(map_numbers(members, lambda x: round_half_away(x, digits)),
-                           geometry_type(text) == COLLECTION)
+                           geometry_type(v) == COLLECTION)
 
 
-def quantize_geometry_text(text: Column, precision: float = 1e-5) -> Column:
-    """Re-emit a valid geometry text with coordinates snapped to multiples of ``precision``."""
-    members = geometry_members(text)
+def quantize_geometry_text(v: Column, precision: float = 1e-5) -> Column:
+    """Re-emit a valid parsed geometry with coordinates snapped to multiples of ``precision``."""
+    members = geometry_members(v)
     return members_to_json(map_numbers(members, lambda x: quantize(x, precision)),
-                           geometry_type(text) == COLLECTION)
+                           geometry_type(v) == COLLECTION)
 
 
 def position_count(members: Column) -> Column:

@@ -15,8 +15,9 @@ COLLECTION_FOOTER = "]}"
 
 
 def with_geometry_check(df: DataFrame) -> DataFrame:
-    """Add ``geometry_problem`` (NULL when the geometry is valid or absent)."""
-    return df.withColumn("geometry_problem", G.geometry_problem(F.col("geometry")))
+    """Add ``_g`` (the geometry parsed once) and ``geometry_problem`` (NULL when valid or absent)."""
+    parsed = df.withColumn("_g", G.parse_geometry(F.col("geometry")))
+    return parsed.withColumn("geometry_problem", G.geometry_problem(F.col("geometry"), F.col("_g")))
 
 
 def quarantine_bad_geometry(regions: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def quarantine_bad_geometry(regions: DataFrame) -> DataFrame:
 
 def split_bad_geometry(regions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows that continue, rows set aside with a ``reason``); one parse serves both."""
-    checked = with_geometry_check(regions)
+    checked = with_geometry_check(regions).drop("_g")
     good = checked.where(F.col("geometry_problem").isNull()).drop("geometry_problem")
     bad = checked.where(F.col("geometry_problem").isNotNull()) \
         .withColumnRenamed("geometry_problem", "reason")
@@ -42,8 +43,8 @@ def normalize_geometry(regions: DataFrame, digits: int = 9) -> DataFrame:
     has = F.col("geometry").isNotNull() & valid
     return checked.select(
         "region_id", valid.alias("valid"),
-        F.when(has, G.geometry_type(F.col("geometry"))).alias("geometry_type"),
-        F.when(has, G.normalize_geometry_text(F.col("geometry"), digits)).alias("geometry"))
+        F.when(has, G.geometry_type(F.col("_g"))).alias("geometry_type"),
+        F.when(has, G.normalize_geometry_text(F.col("_g"), digits)).alias("geometry"))
 
 
 def feature_text(id_col: Column, geometry_json: Column, props: list[tuple[str, Column]]) -> Column:
@@ -65,7 +66,7 @@ def _features(sliced: DataFrame, digits: int = 9) -> DataFrame:
     checked = with_geometry_check(sliced)
     props = [(n, F.col(n)) for n in FEATURE_PROPERTIES]
     geometry = F.when(F.col("geometry_problem").isNull(),
-                      G.normalize_geometry_text(F.col("geometry"), digits))
+                      G.normalize_geometry_text(F.col("_g"), digits))
     return checked.withColumn("feature", feature_text(F.col("region_id"), geometry, props))
 
 
@@ -124,7 +125,7 @@ def feature_collections(features: DataFrame, paths: DataFrame | None = None) ->
 def layer_geometry_types(assigned: DataFrame) -> DataFrame:
     """Per path: features by geometry type, plus null and malformed geometry."""
     checked = with_geometry_check(assigned)
-    gtype = G.geometry_type(F.col("geometry"))
+    gtype = G.geometry_type(F.col("_g"))
     ok = F.col("geometry").isNotNull() & F.col("geometry_problem").isNull()
 
     def n(cond: Column) -> Column:
@@ -144,7 +145,7 @@ def layer_vertex_counts(assigned: DataFrame) -> DataFrame:
     """Per path: features with valid geometry, their positions in total and the largest feature."""
     checked = with_geometry_check(assigned)
     ok = F.col("geometry").isNotNull() & F.col("geometry_problem").isNull()
-    positions = F.when(ok, G.position_count(G.geometry_members(F.col("geometry"))))
+    positions = F.when(ok, G.position_count(G.geometry_members(F.col("_g"))))
     return (checked.withColumn("_n", positions).groupBy("path")
             .agg(F.count(F.when(ok, 1)).alias("features_with_geometry"),
                  F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("positions"),
