@@ -11,7 +11,7 @@ OUTPUT_ROOT_CONF = "spark.geoslice.outputRoot"
 
 
 def build_session(master: str | None = None, app_name: str = "geoslice",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are written for.
 
     AQE stays on so that joins against small derived tables become broadcasts at
@@ -31,6 +31,11 @@ def build_session(master: str | None = None, app_name: str = "geoslice",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if driver_memory is None and master and master.startswith("local"):
+        # In local mode the driver JVM runs every task; give it room for joins and sorts.
+        driver_memory = "12g"
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     for k, v in conf.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
