@@ -56,23 +56,32 @@ def _schema_ok(schema: Column, depth: int) -> Column:
     return schema.rlike(pattern)
 
 
+def _flatten_to(coords: Column, depth: int, target: int) -> Column:
+    """Flatten nested arrays from ``depth`` down to ``target`` levels (NULL if any list is NULL)."""
+    for _ in range(depth - target):
+        coords = F.flatten(coords)
+    return coords
+
+
+def _position_ok(p: Column) -> Column:
+    return (F.size(p) >= 2) & (F.size(p) <= 3) & (F.size(F.array_compact(p)) == F.size(p))
+
+
 def _positions_ok(coords: Column, depth: int) -> Column:
     """Every position holds 2 or 3 non-null numbers and no list is null."""
-    def check(c: Column, d: int) -> Column:
-        if d == 1:
-            return c.isNotNull() & (F.size(c) >= 2) & (F.size(c) <= 3) & F.forall(c, lambda x: x.isNotNull())
-        return c.isNotNull() & F.forall(c, lambda x: check(x, d - 1))
-    return F.coalesce(check(coords, depth), F.lit(False))
+    if depth == 1:
+        cond = coords.isNotNull() & _position_ok(coords)
+    else:
+        flat = _flatten_to(coords, depth, 2)
+        cond = flat.isNotNull() & F.forall(flat, _position_ok)
+    return F.coalesce(cond, F.lit(False))
 
 
 def _rings_ok(coords: Column, depth: int) -> Column:
     """Polygon rings have at least 4 positions and end where they start."""
     def ring(r: Column) -> Column:
         return (F.size(r) >= 4) & (F.try_element_at(r, F.lit(1)) == F.try_element_at(r, F.lit(-1)))
-    if depth == 3:
-        cond = F.forall(coords, ring)
-    else:
-        cond = F.forall(coords, lambda poly: F.forall(poly, ring))
+    cond = F.forall(_flatten_to(coords, depth, 3), ring)
     return F.coalesce(cond, F.lit(False))
 
 
@@ -95,7 +104,8 @@ def _simple_problem(v: Column) -> Column:
 
 
 def _is_object(v: Column) -> Column:
-    return F.schema_of_variant(v).startswith("OBJECT<")
+    """True for a JSON object: only objects cast to a struct (here one with an unused field)."""
+    return F.try_variant_get(v, "$", "struct<type: variant>").isNotNull()
 
 
 def _member_problem(v: Column) -> Column:
@@ -142,12 +152,20 @@ def geometry_type(v: Column) -> Column:
     return F.try_variant_get(v, "$.type", "string")
 
 
-def _lift(v: Column) -> Column:
-    """Coordinates of a non-collection geometry variant at MultiPolygon depth."""
+def _lift(v: Column, digits: int | None = None) -> Column:
+    """Coordinates of a non-collection geometry variant at MultiPolygon depth.
+
+    With ``digits``, numbers are read as ``decimal(38, digits)`` (rounded half
+    away from zero on their exact decimal value) and then cast to double; both
+    are native casts, with no per-number lambda.
+    """
     gtype = F.try_variant_get(v, "$.type", "string")
 
     def get(depth):
-        return F.try_variant_get(v, "$.coordinates", _array_type(depth))
+        if digits is None:
+            return F.try_variant_get(v, "$.coordinates", _array_type(depth))
+        decimal = _array_type(depth).replace("double", f"decimal(38,{digits})")
+        return F.try_variant_get(v, "$.coordinates", decimal).cast(_array_type(depth))
     return (F.when(gtype == "Point", F.array(F.array(F.array(get(1)))))
             .when(gtype.isin("MultiPoint", "LineString"), F.array(F.array(get(2))))
             .when(gtype == "MultiLineString", F.transform(get(3), lambda line: F.array(line)))
@@ -155,15 +173,18 @@ def _lift(v: Column) -> Column:
             .when(gtype == "MultiPolygon", get(4)))
 
 
-def geometry_members(v: Column) -> Column:
-    """The member list of a parsed (valid) geometry; NULL for NULL or unparseable text."""
+def geometry_members(v: Column, digits: int | None = None) -> Column:
+    """The member list of a parsed (valid) geometry; NULL for NULL or unparseable text.
+
+    ``digits`` rounds every coordinate to that many decimals while reading.
+    """
     gtype = F.try_variant_get(v, "$.type", "string")
     members = F.try_variant_get(v, "$.geometries", "array<variant>")
 
     def member(m: Column, i: Column) -> Column:
         return F.struct(i.alias("member"), F.try_variant_get(m, "$.type", "string").alias("type"),
-                        _lift(m).alias("coords"))
-    single = F.array(F.struct(F.lit(0).alias("member"), gtype.alias("type"), _lift(v).alias("coords")))
+                        _lift(m, digits).alias("coords"))
+    single = F.array(F.struct(F.lit(0).alias("member"), gtype.alias("type"), _lift(v, digits).alias("coords")))
     return (F.when(v.isNull() | F.is_variant_null(v), F.lit(None))
             .when(gtype == COLLECTION, F.transform(members, member))
             .otherwise(single))
@@ -177,11 +198,6 @@ def map_numbers(members: Column, fn: Callable[[Column], Column]) -> Column:
             ring, lambda pos: F.transform(pos, fn)))).alias("coords")))
 
 
-def round_half_away(value: Column, digits: int) -> Column:
-    """Round to ``digits`` decimals, halves away from zero."""
-    return F.round(value, digits)
-
-
 def quantize(value: Column, precision: float) -> Column:
     """``floor(v / precision + 0.5) * precision``: the output grid of simplified files.
 
@@ -221,9 +237,7 @@ def members_to_json(members: Column, collection: Column) -> Column:
 
 def normalize_geometry_text(v: Column, digits: int = 9) -> Column:
     """Re-emit a valid parsed geometry with coordinates rounded to ``digits`` decimals."""
-    members = geometry_members(v)
-    return members_to_json(map_numbers(members, lambda x: round_half_away(x, digits)),
-                           geometry_type(v) == COLLECTION)
+    return members_to_json(geometry_members(v, digits), geometry_type(v) == COLLECTION)
 
 
 def quantize_geometry_text(v: Column, precision: float = 1e-5) -> Column:

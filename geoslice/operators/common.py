@@ -47,3 +47,4 @@ def with_ordinal(df: DataFrame, order: list, name: str = "ordinal") -> DataFrame
     numbered = ordered.join(F.broadcast(offset_df), "_pid") \
         .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int"))
     return numbered.drop("_pid", "_mid", "_offset", "_first")
+

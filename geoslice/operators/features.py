@@ -62,11 +62,29 @@ def feature_text(id_col: Column, geometry_json: Column, props: list[tuple[str, C
                     F.lit("}"))
 
 
+CHECKED_GEOMETRY = ("geometry_problem", "geometry_normalized")
+
+
+def with_checked_geometry(regions: DataFrame, digits: int = 9) -> DataFrame:
+    """Validate and normalise each source row's geometry once, before rows are sliced and copied.
+
+    Adds ``geometry_problem`` and ``geometry_normalized``; pass them as
+    ``carry`` through the slicing so features reuse them.
+    """
+    checked = with_geometry_check(regions)
+    return checked.withColumn("geometry_normalized", F.when(
+        F.col("geometry_problem").isNull(), G.normalize_geometry_text(F.col("_g"), digits))).drop("_g")
+
+
 def _features(sliced: DataFrame, digits: int = 9) -> DataFrame:
-    checked = with_geometry_check(sliced)
+    if "geometry_normalized" in sliced.columns:
+        checked = sliced
+        geometry = F.col("geometry_normalized")
+    else:
+        checked = with_geometry_check(sliced)
+        geometry = F.when(F.col("geometry_problem").isNull(),
+                          G.normalize_geometry_text(F.col("_g"), digits))
     props = [(n, F.col(n)) for n in FEATURE_PROPERTIES]
-    geometry = F.when(F.col("geometry_problem").isNull(),
-                      G.normalize_geometry_text(F.col("_g"), digits))
     return checked.withColumn("feature", feature_text(F.col("region_id"), geometry, props))
 
 
@@ -86,13 +104,13 @@ def layer_keys(paths: DataFrame) -> DataFrame:
     return broadcast_if_bounded(keys)
 
 
-def assign_layers(sliced: DataFrame, paths: DataFrame) -> DataFrame:
+def assign_layers(sliced: DataFrame, paths: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every sliced row once per output path its layer is written to, for all layers at once.
 
     Slices of a group are disjoint, so slice containment reduces to equality of
     the slice years; the layer keys are small and broadcast.
     """
-    return sliced.join(layer_keys(paths), LAYER_KEYS, "inner").select("path", *LAYER_ROW_COLUMNS)
+    return sliced.join(layer_keys(paths), LAYER_KEYS, "inner").select("path", *LAYER_ROW_COLUMNS, *carry)
 
 
 def assigned_features(assigned: DataFrame, digits: int = 9) -> DataFrame:

@@ -109,8 +109,12 @@ def slice_members(regions: DataFrame, end_mode: str = "reference",
                          "s.slice_start", "s.slice_end", F.col("r.region_id").alias("region_id"))
 
 
-def _sliced_projection(joined: DataFrame) -> list:
-    """Sliced row columns: slice years replace the version's, level becomes an integer string."""
+def _sliced_projection(joined: DataFrame, carry: tuple[str, ...] = ()) -> list:
+    """Sliced row columns: slice years replace the version's, level becomes an integer string.
+
+    ``carry`` names extra source columns (e.g. geometry checked once per
+    version) passed through unchanged.
+    """
     cols = []
     for c in SLICED_COLUMNS:
         if c == "year_start":
@@ -122,10 +126,12 @@ def _sliced_projection(joined: DataFrame) -> list:
             cols.append(F.col("r.level").cast("long").cast("string").alias("level"))
         else:
             cols.append(F.col(f"r.{c}").alias(c))
+    cols.extend(F.col(f"r.{c}").alias(c) for c in carry)
     return cols
 
 
-def weighted_sliced_regions(regions: DataFrame, slices: DataFrame | None = None) -> DataFrame:
+def weighted_sliced_regions(regions: DataFrame, slices: DataFrame | None = None,
+                            carry: tuple[str, ...] = ()) -> DataFrame:
     """Sliced rows of the default mode, each carrying ``copies``, its repeat count.
 
     With k versions of an id covering a slice (inclusive end, open end 10000),
@@ -139,17 +145,17 @@ def weighted_sliced_regions(regions: DataFrame, slices: DataFrame | None = None)
         slices = group_slices(regions)
     rows = regions.where(F.col("region_id").isNotNull())
     covered = _covering(rows, slices, "reference")
-    member = covered.select(*_sliced_projection(covered),
+    member = covered.select(*_sliced_projection(covered, carry),
                             (F.coalesce(F.col("r.year_end"), F.lit(ATTRIBUTE_OPEN_END))
                              >= F.col("s.slice_end")).alias("_attr"))
     keys = ["region_id", *GROUP_KEYS, "year_start"]
     versions = member.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
     attrs = member.where("_attr").drop("_attr")
-    return attrs.join(versions, keys, "inner").select(*SLICED_COLUMNS, "copies")
+    return attrs.join(versions, keys, "inner").select(*SLICED_COLUMNS, *carry, "copies")
 
 
 def sliced_regions(regions: DataFrame, end_mode: str = "reference", dedupe: bool = False,
-                   slices: DataFrame | None = None) -> DataFrame:
+                   slices: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """The central table: every member version with its attributes, per slice.
 
     * default (``end_mode="reference"``, ``dedupe=False``): k versions of one id
@@ -161,14 +167,14 @@ def sliced_regions(regions: DataFrame, end_mode: str = "reference", dedupe: bool
     produce nothing.
     """
     if end_mode == "reference" and not dedupe:
-        weighted = weighted_sliced_regions(regions, slices)
+        weighted = weighted_sliced_regions(regions, slices, carry)
         return (weighted.withColumn("_rep", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
-                .select(*SLICED_COLUMNS))
+                .select(*SLICED_COLUMNS, *carry))
     if slices is None:
         slices = group_slices(regions)
     rows = regions.where(F.col("region_id").isNotNull())
     covered = _covering(rows, slices, end_mode)
-    return covered.select(*_sliced_projection(covered))
+    return covered.select(*_sliced_projection(covered, carry))
 
 
 def select_layer(sliced: DataFrame, country: str, slug: str, year_start: int,

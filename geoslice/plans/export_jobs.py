@@ -21,10 +21,14 @@ from geoslice.session import output_root
 from geoslice.sources.regions import region_table
 
 
-def _assigned(spark, data_dir, base_url=DEFAULT_BASE_URL, codes=None) -> DataFrame:
+def _assigned(spark, data_dir, base_url=DEFAULT_BASE_URL, codes=None, checked: bool = False) -> DataFrame:
     regions = region_table(spark, data_dir)
     paths = cat.filter_countries(cat.layer_paths(cat.region_catalog(regions), base_url), codes)
-    return feat.assign_layers(tmp.sliced_regions(regions), paths)
+    if not checked:
+        return feat.assign_layers(tmp.sliced_regions(regions), paths)
+    carry = feat.CHECKED_GEOMETRY
+    sliced = tmp.sliced_regions(feat.with_checked_geometry(regions), carry=carry)
+    return feat.assign_layers(sliced, paths, carry)
 
 
 def quarantine_bad_geometry(spark, data_dir, root: str | None = None) -> DataFrame:
@@ -40,7 +44,8 @@ def normalize_geometry(spark, data_dir) -> DataFrame:
 
 
 def to_features(spark, data_dir) -> DataFrame:
-    return feat.to_features(tmp.sliced_regions(region_table(spark, data_dir)))
+    regions = feat.with_checked_geometry(region_table(spark, data_dir))
+    return feat.to_features(tmp.sliced_regions(regions, carry=feat.CHECKED_GEOMETRY))
 
 
 def assign_layers(spark, data_dir, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
@@ -50,7 +55,9 @@ def assign_layers(spark, data_dir, base_url: str = DEFAULT_BASE_URL) -> DataFram
 def feature_collections(spark, data_dir, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     regions = region_table(spark, data_dir)
     paths = cat.layer_paths(cat.region_catalog(regions), base_url)
-    features = feat.assigned_features(feat.assign_layers(tmp.sliced_regions(regions), paths))
+    carry = feat.CHECKED_GEOMETRY
+    sliced = tmp.sliced_regions(feat.with_checked_geometry(regions), carry=carry)
+    features = feat.assigned_features(feat.assign_layers(sliced, paths, carry))
     requested = paths.select(F.col("endpoint_geojson").alias("path"))
     return feat.feature_collections(features.where(~F.col("bad_item")), requested)
 
@@ -64,12 +71,12 @@ def layer_vertex_counts(spark, data_dir) -> DataFrame:
 
 
 def layer_sizes(spark, data_dir, max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
-    return feat.layer_sizes(feat.assigned_features(_assigned(spark, data_dir)), max_bytes)
+    return feat.layer_sizes(feat.assigned_features(_assigned(spark, data_dir, checked=True)), max_bytes)
 
 
 def write_layers(spark, data_dir, root: str | None = None) -> DataFrame:
     """Write every path's FeatureCollection under the root; report path, features, bytes."""
-    features = feat.assigned_features(_assigned(spark, data_dir))
+    features = feat.assigned_features(_assigned(spark, data_dir, checked=True))
     report = ex.write_layer_features(features.where(~F.col("bad_item")), root or output_root(spark))
     return report.select("path", F.col("items").alias("features"), "bytes")
 

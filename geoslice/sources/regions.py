@@ -60,6 +60,20 @@ def read_regions(spark: SparkSession, source: str, fmt: str = "parquet",
     return df
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Deal a scan that yields fewer tasks than cores over one partition per core.
+
+    A small table stored as one file or row group is read by a single task, and
+    the geometry work downstream would run on one core.  Large inputs have more
+    scan tasks than cores and pass through unchanged (no shuffle is added).
+    Counting the partitions of a plain scan plans it without running a job.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def region_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``region_versions`` Parquet table inside a data folder."""
-    return read_regions(spark, f"{data_dir.rstrip('/')}/region_versions.parquet")
+    return spread_small_scan(read_regions(spark, f"{data_dir.rstrip('/')}/region_versions.parquet"))
