@@ -235,8 +235,30 @@ def members_to_json(members: Column, collection: Column) -> Column:
             .otherwise(_member_json(F.try_element_at(members, F.lit(1)))))
 
 
+def with_rewritten_geometry(df, v: str, out: str, digits: int | None = None,
+                            precision: float | None = None, when: Column | None = None):
+    """Add column ``out``: the parsed geometry in column ``v`` re-emitted as GeoJSON text.
+
+    Coordinates are rounded to ``digits`` decimals while reading, or snapped to
+    multiples of ``precision``.  The member list is first kept as its own
+    column so that building the text reads it instead of recomputing it in
+    every branch.  ``when`` limits the work to rows where it holds.
+    """
+    members = geometry_members(F.col(v), digits)
+    if precision is not None:
+        members = map_numbers(members, lambda x: quantize(x, precision))
+    if when is not None:
+        members = F.when(when, members)
+    staged = df.withColumn("_members", members).withColumn("_collection", geometry_type(F.col(v)) == COLLECTION)
+    return staged.withColumn(out, members_to_json(F.col("_members"), F.col("_collection"))) \
+        .drop("_members", "_collection")
+
+
 def normalize_geometry_text(v: Column, digits: int = 9) -> Column:
-    """Re-emit a valid parsed geometry with coordinates rounded to ``digits`` decimals."""
+    """Re-emit a valid parsed geometry with coordinates rounded to ``digits`` decimals.
+
+    As one expression; prefer :func:`with_rewritten_geometry` on DataFrames.
+    """
     return members_to_json(geometry_members(v, digits), geometry_type(v) == COLLECTION)
 
 

@@ -41,10 +41,11 @@ def normalize_geometry(regions: DataFrame, digits: int = 9) -> DataFrame:
     checked = with_geometry_check(regions)
     valid = F.col("geometry_problem").isNull()
     has = F.col("geometry").isNotNull() & valid
+    checked = G.with_rewritten_geometry(checked, "_g", "_norm", digits=digits, when=has)
     return checked.select(
         "region_id", valid.alias("valid"),
         F.when(has, G.geometry_type(F.col("_g"))).alias("geometry_type"),
-        F.when(has, G.normalize_geometry_text(F.col("_g"), digits)).alias("geometry"))
+        F.col("_norm").alias("geometry"))
 
 
 def feature_text(id_col: Column, geometry_json: Column, props: list[tuple[str, Column]]) -> Column:
@@ -62,28 +63,31 @@ def feature_text(id_col: Column, geometry_json: Column, props: list[tuple[str, C
                     F.lit("}"))
 
 
-CHECKED_GEOMETRY = ("geometry_problem", "geometry_normalized")
+CHECKED_GEOMETRY = ("geometry_problem",)
 
 
 def with_checked_geometry(regions: DataFrame, digits: int = 9) -> DataFrame:
     """Validate and normalise each source row's geometry once, before rows are sliced and copied.
 
-    Adds ``geometry_problem`` and ``geometry_normalized``; pass them as
-    ``carry`` through the slicing so features reuse them.
+    ``geometry`` becomes the normalised text where it is valid and stays the
+    raw text where it is not (so null-ness is unchanged), and
+    ``geometry_problem`` says why; pass ``CHECKED_GEOMETRY`` as ``carry``
+    through the slicing so features reuse the work and only one copy of the
+    text travels through the joins.
     """
-    checked = with_geometry_check(regions)
-    return checked.withColumn("geometry_normalized", F.when(
-        F.col("geometry_problem").isNull(), G.normalize_geometry_text(F.col("_g"), digits))).drop("_g")
+    checked = G.with_rewritten_geometry(with_geometry_check(regions), "_g", "_norm", digits=digits,
+                                        when=F.col("geometry_problem").isNull())
+    return checked.withColumn("geometry", F.coalesce(F.col("_norm"), F.col("geometry"))).drop("_g", "_norm")
 
 
 def _features(sliced: DataFrame, digits: int = 9) -> DataFrame:
-    if "geometry_normalized" in sliced.columns:
+    if "geometry_problem" in sliced.columns:
         checked = sliced
-        geometry = F.col("geometry_normalized")
+        geometry = F.when(F.col("geometry_problem").isNull(), F.col("geometry"))
     else:
-        checked = with_geometry_check(sliced)
-        geometry = F.when(F.col("geometry_problem").isNull(),
-                          G.normalize_geometry_text(F.col("_g"), digits))
+        checked = G.with_rewritten_geometry(with_geometry_check(sliced), "_g", "_norm", digits=digits,
+                                            when=F.col("geometry_problem").isNull())
+        geometry = F.col("_norm")
     props = [(n, F.col(n)) for n in FEATURE_PROPERTIES]
     return checked.withColumn("feature", feature_text(F.col("region_id"), geometry, props))
 
