@@ -6,6 +6,7 @@ Each takes ``(spark, data_dir)``; jobs that write files put them under
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +35,8 @@ def _assigned(spark, data_dir, base_url=DEFAULT_BASE_URL, codes=None, checked: b
 def quarantine_bad_geometry(spark, data_dir, root: str | None = None) -> DataFrame:
     """Rows with malformed geometry; also written as a Parquet side table under the root."""
     bad = feat.quarantine_bad_geometry(region_table(spark, data_dir))
-    target = (root or output_root(spark)).rstrip("/") + "/quarantine/bad_geometry"
-    bad.write.mode("overwrite").parquet(target)
+    target = (root or output_root(spark)).rstrip("/") + f"/quarantine/bad_geometry/run-{uuid.uuid4().hex[:12]}"
+    bad.write.parquet(target)
     return spark.read.parquet(target)
 
 
