@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,13 +45,18 @@ def build_session(master: str | None = None, app_name: str = "geoslice",
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """Return the shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    A ``fallback`` is installed only when the session has none (local runs, tests).
+    A ``fallback`` is installed only when the session has none (tests).  A
+    local-mode session without one gets a fresh temporary folder, since its one
+    machine is the whole cluster; any other session without the setting is an
+    error, because a machine-local folder is not visible to other executors.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if fallback is None and spark.sparkContext.master.startswith("local"):
+            fallback = tempfile.mkdtemp(prefix="geoslice-checkpoint-")
         if fallback is None:
             raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared folder")
         configured = fallback
