@@ -48,3 +48,16 @@ def with_ordinal(df: DataFrame, order: list, name: str = "ordinal") -> DataFrame
         .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int"))
     return numbered.drop("_pid", "_mid", "_offset", "_first")
 
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
+
+    A reliable checkpoint of an uncached plan computes it twice (once to count,
+    once to write); persisting first makes the write read the cached blocks,
+    which are released once the checkpoint files exist.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint()
+    cached.unpersist()
+    return saved
