@@ -151,3 +151,41 @@ def test_read_geojson_skips_broken_files(spark):
     assert [(r.path, r.feature_index, r.id) for r in rows] == [("r/a.geo.json", 0, "P0"), ("r/a.geo.json", 1, "N")]
     assert rows[1].geometry is None and rows[1].name == "São"
     assert F is not None
+
+
+def test_crossings_match_brute_force(spark):
+    import random
+    rng = random.Random(3)
+    rows, segs = [], []
+    for arc in range(60):
+        n = rng.randint(2, 4)
+        scale = rng.choice([0.001, 0.1, 5])
+        pts = [(rng.random() * 10, rng.random() * 10)]
+        for _ in range(1, n):
+            pts.append((pts[-1][0] + (rng.random() - 0.5) * scale, pts[-1][1] + (rng.random() - 0.5) * scale))
+        rows += [("f", arc, k, x, y, True) for k, (x, y) in enumerate(pts)]
+        segs += [(arc, k, pts[k], pts[k + 1]) for k in range(n - 1)]
+    df = spark.createDataFrame(rows, "path string, arc_id long, pos int, x double, y double, kept boolean")
+    got = {(r.arc_id, r.pa) for r in simp.crossing_segments(df).collect()}
+
+    def orient(a, b, c):
+        v = (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])
+        return (v > 0) - (v < 0)
+    want = set()
+    for i in range(len(segs)):
+        for j in range(i + 1, len(segs)):
+            (ia, ka, p1, p2), (ib, kb, p3, p4) = segs[i], segs[j]
+            if {p1, p2} & {p3, p4}:
+                continue
+            if orient(p1, p2, p3) * orient(p1, p2, p4) < 0 and orient(p3, p4, p1) * orient(p3, p4, p2) < 0:
+                want |= {(ia, ka), (ib, kb)}
+    assert want and got == want
+
+
+def test_repair_restores_a_vertex_under_a_crossing(spark):
+    # Two arcs: a kept straight chord of arc 1 crosses arc 2, whose removed bend lies below it.
+    rows = [("f", 1, 0, 0.0, 0.0, True, None), ("f", 1, 1, 1.0, -2.0, False, 5.0), ("f", 1, 2, 2.0, 0.0, True, None),
+            ("f", 2, 0, 0.5, -1.0, True, None), ("f", 2, 1, 1.5, 1.0, True, None)]
+    df = spark.createDataFrame(rows, "path string, arc_id long, pos int, x double, y double, kept boolean, weight double")
+    repaired = {(r.arc_id, r.pos): r.kept for r in simp.repair_crossings(df, max_rounds=3).collect()}
+    assert repaired[(1, 1)] is True
