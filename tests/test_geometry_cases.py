@@ -189,3 +189,13 @@ def test_repair_restores_a_vertex_under_a_crossing(spark):
     df = spark.createDataFrame(rows, "path string, arc_id long, pos int, x double, y double, kept boolean, weight double")
     repaired = {(r.arc_id, r.pos): r.kept for r in simp.repair_crossings(df, max_rounds=3).collect()}
     assert repaired[(1, 1)] is True
+
+
+def test_repair_leaves_original_crossings_alone(spark):
+    # Arc 2 already crosses arc 1 before simplification, so restoring arc 1's vertex cannot help.
+    rows = [("f", 1, 0, 0.0, 0.0, True, None), ("f", 1, 1, 0.5, 0.1, False, 5.0), ("f", 1, 2, 2.0, 0.0, True, None),
+            ("f", 2, 0, 1.0, -1.0, True, None), ("f", 2, 1, 1.0, 1.0, True, None)]
+    df = spark.createDataFrame(rows, "path string, arc_id long, pos int, x double, y double, kept boolean, weight double")
+    assert simp.new_crossings(df, simp.original_crossings(df)).count() == 0
+    repaired = {(r.arc_id, r.pos): r.kept for r in simp.repair_crossings(df, max_rounds=3).collect()}
+    assert repaired[(1, 1)] is False
