@@ -135,16 +135,25 @@ def geometry_problem(text: Column, v: Column | None = None) -> Column:
     if v is None:
         v = parse_geometry(text)
     gtype = F.try_variant_get(v, "$.type", "string")
-    members = F.try_variant_get(v, "$.geometries", "array<variant>")
+    members = _as_members(v)
     member_problems = F.filter(F.transform(members, _member_problem), lambda p: p.isNotNull())
-    collection_problem = F.when(members.isNull(), F.lit("bad_coordinates")) \
-        .otherwise(F.try_element_at(member_problems, F.lit(1)))
     return (F.when(text.isNull(), F.lit(None).cast("string"))
             .when(v.isNull(), F.lit("not_json"))
             .when(F.is_variant_null(v) | ~_is_object(v), F.lit("not_object"))
             .when(gtype.isNull() | ~gtype.isin(GEOMETRY_TYPES), F.lit("bad_type"))
-            .when(gtype == COLLECTION, collection_problem)
-            .otherwise(_simple_problem(v)))
+            .when(members.isNull(), F.lit("bad_coordinates"))
+            .otherwise(F.try_element_at(member_problems, F.lit(1))))
+
+
+def _as_members(v: Column) -> Column:
+    """A geometry as a list of simple geometries: a collection's members, else itself alone.
+
+    Every later step handles one simple geometry inside a ``transform``, so
+    its per-type logic appears once in the expression.
+    """
+    gtype = F.try_variant_get(v, "$.type", "string")
+    return F.when(gtype == COLLECTION, F.try_variant_get(v, "$.geometries", "array<variant>")) \
+        .otherwise(F.array(v))
 
 
 def geometry_type(v: Column) -> Column:
@@ -178,16 +187,11 @@ def geometry_members(v: Column, digits: int | None = None) -> Column:
 
     ``digits`` rounds every coordinate to that many decimals while reading.
     """
-    gtype = F.try_variant_get(v, "$.type", "string")
-    members = F.try_variant_get(v, "$.geometries", "array<variant>")
-
     def member(m: Column, i: Column) -> Column:
         return F.struct(i.alias("member"), F.try_variant_get(m, "$.type", "string").alias("type"),
                         _lift(m, digits).alias("coords"))
-    single = F.array(F.struct(F.lit(0).alias("member"), gtype.alias("type"), _lift(v, digits).alias("coords")))
     return (F.when(v.isNull() | F.is_variant_null(v), F.lit(None))
-            .when(gtype == COLLECTION, F.transform(members, member))
-            .otherwise(single))
+            .otherwise(F.transform(_as_members(v), member)))
 
 
 def map_numbers(members: Column, fn: Callable[[Column], Column]) -> Column:
@@ -228,11 +232,10 @@ def _member_json(m: Column) -> Column:
 
 def members_to_json(members: Column, collection: Column) -> Column:
     """Rebuild GeoJSON text from a member list; ``collection`` says whether it was a collection."""
+    joined = F.array_join(F.transform(members, _member_json), ",")
     return (F.when(members.isNull(), F.lit(None).cast("string"))
-            .when(collection, F.concat(F.lit('{"type":"GeometryCollection","geometries":['),
-                                       F.array_join(F.transform(members, _member_json), ","),
-                                       F.lit("]}")))
-            .otherwise(_member_json(F.try_element_at(members, F.lit(1)))))
+            .when(collection, F.concat(F.lit('{"type":"GeometryCollection","geometries":['), joined, F.lit("]}")))
+            .otherwise(joined))
 
 
 def with_rewritten_geometry(df, v: str, out: str, digits: int | None = None,
