@@ -17,7 +17,7 @@ from geoslice.operators.common import broadcast_if_bounded
 from geoslice.schema import (ATTRIBUTE_OPEN_END, GROUP_KEYS, LAYER_ROW_COLUMNS, OPEN_END,
                              OPEN_START, SLICED_COLUMNS)
 
-END_MODES = ("reference", "exclusive")
+END_MODES = ("inclusive", "exclusive")
 
 
 def _start(lo: int = OPEN_START):
@@ -83,14 +83,14 @@ def _covering(rows: DataFrame, slices: DataFrame, end_mode: str, hi: int = OPEN_
     cond = ((F.col("r.country") == F.col("s.country"))
             & (F.col("r.node_type_slug") == F.col("s.node_type_slug"))
             & (start <= F.col("s.slice_start")))
-    if end_mode == "reference":
+    if end_mode == "inclusive":
         cond = cond & (end >= F.col("s.slice_end"))
     else:
         cond = cond & (end > F.col("s.slice_end"))
     return r.join(s, cond, "inner")
 
 
-def slice_members(regions: DataFrame, end_mode: str = "reference",
+def slice_members(regions: DataFrame, end_mode: str = "inclusive",
                   slices: DataFrame | None = None) -> DataFrame:
     """Which versions belong to each slice of their group.
 
@@ -144,7 +144,7 @@ def weighted_sliced_regions(regions: DataFrame, slices: DataFrame | None = None,
     if slices is None:
         slices = group_slices(regions)
     rows = regions.where(F.col("region_id").isNotNull())
-    covered = _covering(rows, slices, "reference")
+    covered = _covering(rows, slices, "inclusive")
     member = covered.select(*_sliced_projection(covered, carry),
                             (F.coalesce(F.col("r.year_end"), F.lit(ATTRIBUTE_OPEN_END))
                              >= F.col("s.slice_end")).alias("_attr"))
@@ -154,11 +154,11 @@ def weighted_sliced_regions(regions: DataFrame, slices: DataFrame | None = None,
     return attrs.join(versions, keys, "inner").select(*SLICED_COLUMNS, *carry, "copies")
 
 
-def sliced_regions(regions: DataFrame, end_mode: str = "reference", dedupe: bool = False,
+def sliced_regions(regions: DataFrame, end_mode: str = "inclusive", dedupe: bool = False,
                    slices: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """The central table: every member version with its attributes, per slice.
 
-    * default (``end_mode="reference"``, ``dedupe=False``): k versions of one id
+    * default (``end_mode="inclusive"``, ``dedupe=False``): k versions of one id
       covering a slice give k*k rows, as the view's join-back does;
     * ``dedupe=True``: each member version once per slice (k rows);
     * ``end_mode="exclusive"``: members by exclusive end year, once each.
@@ -166,7 +166,7 @@ def sliced_regions(regions: DataFrame, end_mode: str = "reference", dedupe: bool
     Rows with a null id, country or slug never appear; slices without members
     produce nothing.
     """
-    if end_mode == "reference" and not dedupe:
+    if end_mode == "inclusive" and not dedupe:
         weighted = weighted_sliced_regions(regions, slices, carry)
         return (weighted.withColumn("_rep", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
                 .select(*SLICED_COLUMNS, *carry))
