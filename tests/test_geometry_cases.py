@@ -199,3 +199,21 @@ def test_repair_leaves_original_crossings_alone(spark):
     assert simp.new_crossings(df, simp.original_crossings(df)).count() == 0
     repaired = {(r.arc_id, r.pos): r.kept for r in simp.repair_crossings(df, max_rounds=3).collect()}
     assert repaired[(1, 1)] is False
+
+
+def test_combine_layer_files_by_folder_and_exact_slug(spark, out_dir):
+    from geoslice.plans.combine import combine_layer_files
+    two = _collection([_point_feature(1), _point_feature(2)])
+    one = _collection([_point_feature(3)])
+    df = files(spark, [("run-1/aa/port-1-9999.geo.json", two), ("run-1/bb/port-1-2019.geo.json", one),
+                       ("run-1/aa/port-terminal-1-9999.geo.json", one),
+                       ("run-1/cc/port-1-9999.geo.json", ""),
+                       ("run-1/all/port.geo.json", two), ("run-1/aa/port-1-9999-12.geo.json", two),
+                       ("run-1/notes.txt", "notes"), ("run-2/aa/port-1-9999.geo.json", one)])
+    report = {r.path: (r.files, r.bad_files, r.features, r.status) for r in combine_layer_files(df, out_dir).collect()}
+    assert report == {"run-1/all/port.geo.json": (2, 1, 3, "written"),
+                      "run-1/all/port-terminal.geo.json": (1, 0, 1, "written"),
+                      "run-2/all/port.geo.json": (1, 0, 1, "written")}
+    combined = json.load(open(os.path.join(out_dir, "run-1/all/port.geo.json"), encoding="utf-8"))
+    assert sorted(f["id"] for f in combined["features"]) == ["P1", "P2", "P3"]
+    assert combined["crs"]["properties"]["name"] == "EPSG:4326"
