@@ -32,7 +32,9 @@ def with_ordinal(df: DataFrame, order: list, name: str = "ordinal") -> DataFrame
     ``monotonically_increasing_id`` (partition id in the upper bits).  Only one
     count per partition reaches the driver, never the rows.
     """
-    ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()) \
+    # The input is computed once: the range sort samples it, then sorts it.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = source.orderBy(*order).withColumn("_pid", F.spark_partition_id()) \
         .withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
