@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoslice.session import checkpoint_dir
+
 # Largest derived table (slices, layer keys) that is shipped to every executor.
 # A slice row is ~60 bytes, so the bound keeps a broadcast under ~100 MB.
 MAX_BROADCAST_ROWS = 1_500_000
@@ -63,3 +67,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     saved = cached.checkpoint()
     cached.unpersist()
     return saved
+
+
+def save_and_reread(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Unlike a checkpoint, the table read back has a known size, so Spark itself
+    decides by its threshold whether a join may broadcast it.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
