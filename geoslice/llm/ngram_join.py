@@ -11,9 +11,9 @@ To count fewer shingles, the order begins with a fixed share of the hash space
 it follow in hash order, needed only by texts with too few in the pool.
 
 Texts with equal sets are one node.  Groups may hold any number of nodes, so
-pairs are not enumerated within them: every node is first compared with one
-leader per prefix shingle, and only nodes that are then still in different
-groups are compared with each other.  No link between groups is missed.
+pairs are not enumerated within them: nodes are first compared with one leader
+per prefix shingle, a few times over, and only nodes that are then still in
+different groups are compared with each other.  No link between groups is missed.
 """
 
 from __future__ import annotations
@@ -34,7 +34,9 @@ from geoslice.session import checkpoint_dir
 # Share of the hash space, in sixteenths, whose shingles are ordered by frequency.
 POOL = 5
 # Classes by which the suffix filter bounds the overlap of two sets.
-CLASSES = 64
+CLASSES = 256
+# Times that nodes are compared with leaders, others each time, before groups are compared with each other.
+LEADER_ROUNDS = 3
 
 
 def _prefix_length(n: int, percent: int) -> int:
@@ -168,16 +170,20 @@ def link_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     # Sets of similar sizes share a leader, so that the length filter spares most of them.
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100.0 / percent)))
-    banded = members.withColumn("band", band)
-    leaders = banded.groupBy("token", "band").agg(F.min(F.struct("key", "n", "i")).alias("l"), F.count(F.lit(1)).alias("m")) \
-        .where("m > 1").select("token", "band", F.col("l.key").alias("a"), F.col("l.n").alias("na"), F.col("l.i").alias("ia"))
-    sized = banded.select("token", "band", F.col("key").alias("b"), F.col("n").alias("nb"), F.col("i").alias("ib"))
-    stars = checked(sized.join(leaders, ["token", "band"]).where("a <> b")
-                    .where(_length_fits(percent) & _position_fits(percent)).select("a", "b"))
-
-    groups = connected_components(stars, "a", "b")
-    placed = cut_lineage(members.join(groups.withColumnRenamed("node", "key"), "key", "left")
-                         .withColumn("g", F.coalesce("component", "key")).drop("component"))
+    placed, stars = members.withColumn("g", F.col("key")), None
+    for turn in range(LEADER_ROUNDS):
+        banded = placed.withColumn("band", band)
+        leaders = banded.groupBy("token", "band") \
+            .agg(F.min(F.struct(F.xxhash64("key", F.lit(turn)).alias("h"), "key", "n", "i", "g")).alias("l"),
+                 F.min("g").alias("low"), F.max("g").alias("high")).where("low <> high") \
+            .select("token", "band", F.col("l.key").alias("a"), F.col("l.n").alias("na"), F.col("l.i").alias("ia"), F.col("l.g").alias("ga"))
+        sized = banded.select("token", "band", F.col("key").alias("b"), F.col("n").alias("nb"), F.col("i").alias("ib"), F.col("g").alias("gb"))
+        found = checked(sized.join(leaders, ["token", "band"]).where("ga <> gb")
+                        .where(_length_fits(percent) & _position_fits(percent)).select("a", "b"))
+        stars = found if stars is None else stars.unionByName(found)
+        groups = connected_components(stars, "a", "b")
+        placed = cut_lineage(members.join(groups.withColumnRenamed("node", "key"), "key", "left")
+                             .withColumn("g", F.coalesce("component", "key")).drop("component"))
     mixed = placed.groupBy("token").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low <> high").select("token")
     per_group = placed.join(mixed, "token").groupBy("token", "g") \
         .agg(F.min("n").alias("low"), F.max("n").alias("high"), F.min("i").alias("first"))

@@ -49,8 +49,8 @@ def test_groups_of_empty_and_repeated_rows(spark):
 
 @pytest.fixture(scope="module")
 def judged(spark):
-    good = [(k, _text(*random.Random(k).choices(range(90), k=120))) for k in range(40)]
-    junk = [(100 + k, " ".join(f"zz{i}##" for i in random.Random(k).choices(range(50), k=120))) for k in range(10)]
+    good = [(k, _text(*random.Random(k).choices(range(90), k=1500))) for k in range(40)]
+    junk = [(100 + k, " ".join(f"zz{i}##" for i in random.Random(k).choices(range(50), k=300))) for k in range(10)]
     loop = "a b c d e f g h "
     odd = [(200, None), (201, ""), (202, "few words"), (203, loop * 30), (204, _text(*range(60)) + "\nsame line\n\nsame line\n \n")]
     docs = spark.createDataFrame([(k, t, 1.0, "z") for k, t in good + junk + odd], "doc_id long, text string, ratio double, bucket string")
@@ -70,4 +70,4 @@ def test_counts_of_odd_texts(judged):
     assert counts(202) == (2, 8, 0, 0, 0, True)
     assert counts(203) == (240, 240, 0, 0, 240, True)
     assert counts(204)[3:] == (1, 0, False)
-    assert judged[100].n_symbols == 240
+    assert judged[100].n_symbols == 600
