@@ -116,9 +116,18 @@ def _member_problem(v: Column) -> Column:
             .otherwise(_simple_problem(v)))
 
 
+def parse_json_text(text: Column) -> Column:
+    """A text that is one JSON value, as a variant; NULL for any other text.
+
+    The parser ignores what follows a value, so the text is parsed as a member
+    of an object, where further text is an error.
+    """
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$.v", "variant")
+
+
 def parse_geometry(text: Column) -> Column:
     """Parse GeoJSON text once into a variant (NULL when it is not JSON)."""
-    return F.try_parse_json(text)
+    return parse_json_text(text)
 
 
 def geometry_problem(text: Column, v: Column | None = None) -> Column:

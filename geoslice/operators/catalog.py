@@ -81,7 +81,7 @@ def catalog_order() -> list:
 
 def order_catalog(catalog: DataFrame) -> DataFrame:
     """Catalog rows with ``ordinal``, their 1-based position in published order."""
-    return with_ordinal(catalog, catalog_order()).select(*CATALOG_COLUMNS, "ordinal")
+    return with_ordinal(catalog, catalog_order()).select(*CATALOG_COLUMNS, F.col("ordinal").cast("int"))
 
 
 def filter_countries(catalog: DataFrame, codes: Sequence[str] | None) -> DataFrame:

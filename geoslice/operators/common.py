@@ -47,11 +47,11 @@ def with_ordinal(df: DataFrame, order: list, name: str = "ordinal") -> DataFrame
         offsets.append((row["_pid"], running, row["_first"]))
         running += row["_n"]
     if not offsets:
-        return ordered.drop("_pid", "_mid").withColumn(name, F.lit(None).cast("int"))
+        return ordered.drop("_pid", "_mid").withColumn(name, F.lit(None).cast("long"))
     spark = df.sparkSession
     offset_df = spark.createDataFrame(offsets, "_pid int, _offset long, _first long")
     numbered = ordered.join(F.broadcast(offset_df), "_pid") \
-        .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int"))
+        .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long"))
     return numbered.drop("_pid", "_mid", "_offset", "_first")
 
 

@@ -27,14 +27,13 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     Returns ``node, component``, one row per node.
     """
     checkpoint_dir(edges.sparkSession)
-    pairs = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).where("u is not null and v is not null")
-    nodes = pairs
+    pairs = cut_lineage(edges.select(F.col(left).alias("u"), F.col(right).alias("v")).where("u is not null and v is not null"))
     current = cut_lineage(pairs.where("u <> v").select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
     seen = None
     while True:
         state = current.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h")).first()
-        if state == seen:
+        if state == seen or not state["n"]:
             break
         seen = state
         both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -44,6 +43,6 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         small = large.join(small_min, "u").select(F.col("v").alias("u"), F.col("m").alias("v")) \
             .unionByName(small_min.select("u", F.col("m").alias("v")))
         current = cut_lineage(small.where("u <> v").distinct())
-    ends = nodes.select(F.col("u").alias("node")).unionByName(nodes.select(F.col("v").alias("node"))).distinct()
+    ends = pairs.select(F.col("u").alias("node")).unionByName(pairs.select(F.col("v").alias("node"))).distinct()
     return ends.join(current.withColumnRenamed("u", "node"), "node", "left") \
         .select("node", F.coalesce("v", "node").alias("component"))

@@ -34,7 +34,10 @@ def combine_layer_files(files: DataFrame, root: str) -> DataFrame:
     pieces = (layer.where("good")
               .select("out", "path", F.posexplode("parsed.features").alias("i", "piece"))
               .select(F.col("out").alias("path"), F.col("path").alias("_src"), "i", "piece"))
-    written = write_text_files(pieces, root, ["_src", "i"], header=COMBINED_HEADER, sep=",",
+    # A row without a piece makes the file also where all lists of features are empty.
+    every = layer.where("good").select(F.col("out").alias("path"), F.lit(None).cast("string").alias("_src"),
+                                       F.lit(None).cast("int").alias("i"), F.lit(None).cast("string").alias("piece")).distinct()
+    written = write_text_files(pieces.unionByName(every), root, ["_src", "i"], header=COMBINED_HEADER, sep=",",
                                footer=COLLECTION_FOOTER)
     return (counts.withColumnRenamed("out", "path").join(written.select("path", "items", "status"), "path", "left")
             .select("path", "files", "bad_files", F.coalesce("items", F.lit(0)).cast("long").alias("features"),

@@ -78,7 +78,7 @@ def layer_sizes(spark, data_dir, max_bytes: int = DEFAULT_MAX_BYTES) -> DataFram
 def write_layers(spark, data_dir, root: str | None = None) -> DataFrame:
     """Write every path's FeatureCollection under the root; report path, features, bytes."""
     features = feat.assigned_features(_assigned(spark, data_dir, checked=True))
-    report = ex.write_layer_features(features.where(~F.col("bad_item")), root or output_root(spark))
+    report = ex.write_layer_features(features.where(~F.col("bad_item")), root or output_root(spark), paths=features.select("path"))
     return report.select("path", F.col("items").alias("features"), "bytes")
 
 

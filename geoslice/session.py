@@ -67,9 +67,9 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder for job outputs when the caller gives none.
 
-    ``spark.geoslice.outputRoot`` wins; otherwise a fresh folder next to the
+    ``spark.geoslice.outputRoot`` wins; otherwise a fresh folder among the
     checkpoint data, which lives on storage every executor can reach.
     """
     configured = spark.conf.get(OUTPUT_ROOT_CONF, None)
-    base = configured or checkpoint_dir(spark).rstrip("/") + "/../geoslice-output"
+    base = configured or checkpoint_dir(spark).rstrip("/") + "/geoslice-output"
     return os.path.join(base, "run-" + uuid.uuid4().hex[:12])

@@ -12,8 +12,8 @@ _PROPERTY_TYPES = {"year_start": "int", "year_end": "int"}
 FEATURE_STRUCT = ("struct<id: string, type: string, geometry: string, properties: struct<"
                   + ", ".join(f"{p}: {_PROPERTY_TYPES.get(p, 'string')}" for p in FEATURE_PROPERTIES)
                   + ">>")
-COLLECTION_SCHEMA = f"type string, features array<{FEATURE_STRUCT}>"
-RAW_COLLECTION_SCHEMA = "type string, features array<string>"
+COLLECTION_SCHEMA = f"type: string, features: array<{FEATURE_STRUCT}>"
+RAW_COLLECTION_SCHEMA = "type: string, features: array<string>"
 
 
 def read_layer_files(spark: SparkSession, source: str) -> DataFrame:
@@ -60,7 +60,10 @@ def parse_collections(files: DataFrame, raw: bool = False) -> DataFrame:
     With ``raw`` the features stay JSON text, ready to be written again unchanged.
     """
     schema = RAW_COLLECTION_SCHEMA if raw else COLLECTION_SCHEMA
-    return files.withColumn("parsed", F.from_json(F.col("content"), schema))
+    # Read as the only element of a list, so that text after the object makes the file malformed.
+    listed = F.from_json(F.concat(F.lit("["), F.col("content"), F.lit("]")), f"array<struct<{schema}>>")
+    return files.withColumn("_listed", listed) \
+        .withColumn("parsed", F.when(F.size("_listed") == 1, F.col("_listed")[0])).drop("_listed")
 
 
 def read_geojson(files: DataFrame) -> DataFrame:

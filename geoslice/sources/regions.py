@@ -9,15 +9,10 @@ from geoslice.schema import REGION_COLUMNS, REGION_SCHEMA
 
 
 def _conform(df: DataFrame) -> DataFrame:
-    """Project to the declared columns and types, in order; missing columns become typed nulls."""
-    present = set(df.columns)
-    cols = []
-    for field in REGION_SCHEMA.fields:
-        if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    """Project to the declared columns and types, in order; a missing column is an error."""
+    if missing := [c for c in REGION_COLUMNS if c not in df.columns]:
+        raise ValueError(f"the region source lacks the columns {missing}")
+    return df.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in REGION_SCHEMA.fields))
 
 
 def read_regions(spark: SparkSession, source: str, fmt: str = "parquet",
@@ -60,18 +55,19 @@ def read_regions(spark: SparkSession, source: str, fmt: str = "parquet",
     return df
 
 
+# Scans with more splits than this (about 2 GB) are never dealt anew.
+SMALL_SPLITS = 16
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Deal a scan that yields fewer tasks than cores over one partition per core.
+    """Deal a scan of few splits over one partition per core, ``SMALL_SPLITS`` at most.
 
     A small table stored as one file or row group is read by a single task, and
-    the geometry work downstream would run on one core.  Large inputs have more
-    scan tasks than cores and pass through unchanged (no shuffle is added).
-    Counting the partitions of a plain scan plans it without running a job.
+    the geometry work downstream would run on one core.  Counting the partitions
+    of a plain scan plans it without running a job.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    wanted = min(SMALL_SPLITS, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
 
 
 def region_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,14 +14,12 @@ from geoslice.operators.files import publish_changed_files
 from geoslice.schema import LAYER_FILE_SCHEMA
 
 
-def file_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
+def file_stream(spark: SparkSession, source: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(LAYER_FILE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 def run_streaming_changed_files(spark: SparkSession, files: DataFrame, published: DataFrame, out_dir: str,
@@ -30,4 +28,4 @@ def run_streaming_changed_files(spark: SparkSession, files: DataFrame, published
     query = (changed.writeStream.format("parquet").option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start(out_dir))
     query.awaitTermination()
-    return spark.read.parquet(out_dir)
+    return spark.read.schema(changed.schema).parquet(out_dir)

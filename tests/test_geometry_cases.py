@@ -187,7 +187,7 @@ def test_repair_restores_a_vertex_under_a_crossing(spark):
     rows = [("f", 1, 0, 0.0, 0.0, True, None), ("f", 1, 1, 1.0, -2.0, False, 5.0), ("f", 1, 2, 2.0, 0.0, True, None),
             ("f", 2, 0, 0.5, -1.0, True, None), ("f", 2, 1, 1.5, 1.0, True, None)]
     df = spark.createDataFrame(rows, "path string, arc_id long, pos int, x double, y double, kept boolean, weight double")
-    repaired = {(r.arc_id, r.pos): r.kept for r in simp.repair_crossings(df, max_rounds=3).collect()}
+    repaired = {(r.arc_id, r.pos): r.kept for r in simp.repair_crossings(df).collect()}
     assert repaired[(1, 1)] is True
 
 
@@ -197,7 +197,7 @@ def test_repair_leaves_original_crossings_alone(spark):
             ("f", 2, 0, 1.0, -1.0, True, None), ("f", 2, 1, 1.0, 1.0, True, None)]
     df = spark.createDataFrame(rows, "path string, arc_id long, pos int, x double, y double, kept boolean, weight double")
     assert simp.new_crossings(df, simp.original_crossings(df)).count() == 0
-    repaired = {(r.arc_id, r.pos): r.kept for r in simp.repair_crossings(df, max_rounds=3).collect()}
+    repaired = {(r.arc_id, r.pos): r.kept for r in simp.repair_crossings(df).collect()}
     assert repaired[(1, 1)] is False
 
 
