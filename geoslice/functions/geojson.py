@@ -116,18 +116,18 @@ def _member_problem(v: Column) -> Column:
             .otherwise(_simple_problem(v)))
 
 
-def parse_json_text(text: Column) -> Column:
-    """A text that is one JSON value, as a variant; NULL for any other text.
+def has_trailing_text(text: Column) -> Column:
+    """True if a text is not one JSON value alone.
 
-    The parser ignores what follows a value, so the text is parsed as a member
-    of an object, where further text is an error.
+    The parser ignores what follows a value; as a member of an object, a value
+    followed by more text doesn't parse.
     """
-    return F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$.v", "variant")
+    return F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNull()
 
 
 def parse_geometry(text: Column) -> Column:
     """Parse GeoJSON text once into a variant (NULL when it is not JSON)."""
-    return parse_json_text(text)
+    return F.try_parse_json(text)
 
 
 def geometry_problem(text: Column, v: Column | None = None) -> Column:
@@ -147,7 +147,7 @@ def geometry_problem(text: Column, v: Column | None = None) -> Column:
     members = _as_members(v)
     member_problems = F.filter(F.transform(members, _member_problem), lambda p: p.isNotNull())
     return (F.when(text.isNull(), F.lit(None).cast("string"))
-            .when(v.isNull(), F.lit("not_json"))
+            .when(v.isNull() | has_trailing_text(text), F.lit("not_json"))
             .when(F.is_variant_null(v) | ~_is_object(v), F.lit("not_object"))
             .when(gtype.isNull() | ~gtype.isin(GEOMETRY_TYPES), F.lit("bad_type"))
             .when(members.isNull(), F.lit("bad_coordinates"))
