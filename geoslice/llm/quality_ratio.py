@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoslice.llm.words import A_WORD, with_value, words_of
+from geoslice.llm.words import A_WORD, paired_hashes, with_value, word_hashes, words_of
 
 BUCKETS = 1 << 15
 # Texts that stand for the target distribution, at most; ids of this many are broadcast (under 2 MB).
@@ -26,12 +26,9 @@ def _with_words(docs: DataFrame, text_col: str) -> DataFrame:
     return with_value(docs, "_words", words_of(F.col(text_col)))
 
 
-def _buckets(words: Column) -> Column:
-    """Buckets of all words and of all pairs of neighbours."""
-    one = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
-    two = F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0))),
-                     lambda a, b: F.when(b.isNotNull(), F.pmod(F.xxhash64(a, b), F.lit(BUCKETS)).cast("int")))
-    return F.concat(one, F.slice(two, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))))
+def _bucket(hashed: Column) -> Column:
+    """Bucket of a word or of a pair of neighbours, from its hash."""
+    return F.pmod(hashed, F.lit(BUCKETS)).cast("int")
 
 
 def trusted_ids(labels: DataFrame, id_col: str = "doc_id", at_most: int = MAX_TRUSTED) -> DataFrame:
@@ -48,7 +45,12 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
     """
     marked = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")) \
         .join(F.broadcast(trusted.withColumn("_good", F.lit(1))), "_id", "left")
-    counts = _with_words(marked, "_text").select("_good", F.explode(_buckets(F.col("_words"))).alias("bucket")) \
+    hashed = with_value(marked, "_hashes", word_hashes(words_of(F.col("_text"))))
+    # Each word comes with the next one; the last has none.
+    following = F.slice("_hashes", F.lit(2), F.greatest(F.size("_hashes"), F.lit(1)))
+    neighbours = hashed.select("_good", F.inline(F.arrays_zip(F.col("_hashes").alias("one"), following.alias("next"))).alias("one", "next"))
+    pair = F.when(F.col("next").isNotNull(), _bucket(F.xxhash64("one", "next")))
+    counts = neighbours.select("_good", F.explode(F.array(_bucket(F.col("one")), pair)).alias("bucket")).where("bucket is not null") \
         .groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("_good").alias("g"))
     totals = counts.agg(F.sum("n").alias("all_n"), F.sum("g").alias("all_g"))
     share = F.col("n") / F.col("all_n")
@@ -60,12 +62,8 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
                                  lambda s: s["w"]).alias("weights"))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Words inside windows of eight that the text holds twice or more."""
-    count = F.size(words)
-    starts = F.when(count >= WINDOW, F.sequence(F.lit(1), count - WINDOW + 1)).otherwise(F.array().cast("array<int>"))
-    windows = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, F.lit(WINDOW))))
-
+def _repeated_words(windows: Column) -> Column:
+    """Words inside windows of eight that the text holds twice or more, from the hash of every window."""
     def covered(w: Column) -> Column:
         placed = F.sort_array(F.transform(w, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
@@ -79,7 +77,7 @@ def _repeated_words(words: Column) -> Column:
             (s["n"] + F.least(F.lit(WINDOW), i - s["last"])).alias("n"), i.alias("last")), lambda s: s["n"])
 
     # Only texts with a repeated window pay for the sort.
-    return F.transform(F.array(windows), lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), 0).otherwise(covered(w)))[0]
+    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered(windows))
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -100,13 +98,18 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = F.col("_words")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(A_WORD))
-    score = F.transform(F.array(F.col("_weights")), lambda w: F.aggregate(
-        _buckets(words), F.lit(0.0), lambda s, b: s + F.get(w, b)))[0]
-    measured = with_value(_with_words(docs.select(*rest), text_col), "_weights", weights).select(
+
+    def weight(hashes: str) -> Column:
+        return F.aggregate(hashes, F.lit(0.0), lambda s, h: s + F.get("_weights", _bucket(h)))
+    score = weight("_hashes") + weight("_pairs")
+    hashed = with_value(_with_words(docs.select(*rest), text_col), "_hashes", word_hashes(words))
+    paired = with_value(hashed, "_pairs", paired_hashes(F.col("_hashes"), 1))
+    windows = with_value(with_value(paired, "_fours", paired_hashes(F.col("_pairs"), 2)), "_windows", paired_hashes(F.col("_fours"), 4))
+    measured = with_value(windows, "_weights", weights).select(
         *rest, F.size(words).cast("long").alias("n_words"), F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.transform(F.array(lines), lambda x: F.size(x) - F.size(F.array_distinct(x)))[0].cast("long").alias("n_dup_lines"),
-        _repeated_words(words).cast("long").alias("n_repeat_words"),
+        _repeated_words(F.col("_windows")).cast("long").alias("n_repeat_words"),
         F.when(F.size(words) > 0, score / (2 * F.size(words) - 1)).otherwise(0.0).alias("ratio"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return measured.withColumn("base_failed", failed) \
