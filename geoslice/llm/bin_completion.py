@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoslice.llm.token_ids import WordTokenizer
+from geoslice.llm.token_ids import word_tokenizer
 from geoslice.operators.common import cut_lineage
 from geoslice.session import checkpoint_dir
 
@@ -80,11 +80,11 @@ def complete_bins(counts: dict[int, int], capacity: int = CAPACITY) -> list[tupl
 
 def _pieces(tokenizer: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = word_tokenizer(tokenizer)
         for batch in batches:
             rows: list[list] = [[], [], [], [], []]
-            for i, text in enumerate(batch.column(1)):
-                ids = encoder.encode(text.as_py() or "") + b"\0\0\0\0"
+            for i, ids in enumerate(encoder.encode_all(text.as_py() or "" for text in batch.column(1))):
+                ids += b"\0\0\0\0"
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     for column, value in zip(rows, (i, piece, at // 4, len(part) // 4, zlib.crc32(part))):

@@ -7,11 +7,15 @@ are those of its words one after the other.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 
-# Words whose ids a worker keeps; the store starts anew when full (about 200 MB).
-MAX_WORDS = 1_500_000
+# Words after which a new store begins; the one before it stays for words that come again (about 200 MB for both).
+MAX_WORDS = 500_000
+# Texts whose new words are learned together, up to this many characters; a longer text stands alone.
+BLOCK_CHARS = 1 << 19
 _MARK = "|"
 
 
@@ -25,16 +29,20 @@ class WordTokenizer:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.mark = self._ids(_MARK)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words together, kept apart by a mark that none of them holds."""
         if len(self.known) > MAX_WORDS:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         known, stems = self.known, {}
         for word in words:
+            if (ids := self.older.get(word)) is not None:
+                known[word] = ids
+                continue
             stem = word[:-1] if word[-1] in ".," and word[-2:-1].isalpha() else word
             stems[word] = stem.lower() if stem.isascii() else stem
         new = [s for s in {*stems.values(), ".", ","} if s not in known]
@@ -57,16 +65,36 @@ class WordTokenizer:
             if word not in known:
                 known[word] = known[stem] + (known[word[-1]] if len(stem) < len(word) else b"")
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text``, without special tokens around it."""
-        if any(s in text for s in self.special):  # such strings may reach across words
-            return self._ids(text).tobytes()
-        words = text.split()
-        found = list(map(self.known.get, words))
-        if None in found:
-            self._learn({w for w, ids in zip(words, found) if ids is None})
-            found = list(map(self.known.get, words))
-            if None in found:  # the store was emptied for the new words
-                self._learn(set(words))
-                found = list(map(self.known.get, words))
-        return b"".join(found)
+    def _encode_block(self, texts: list[str]) -> Iterator[bytes]:
+        split = [None if any(s in text for s in self.special) else text.split() for text in texts]
+        found = [words and list(map(self.known.get, words)) for words in split]
+        new = {w for words, ids in zip(split, found) if ids and None in ids for w, i in zip(words, ids) if i is None}
+        if new:
+            self._learn(new)
+        for text, words, ids in zip(texts, split, found):
+            if words is None:  # special strings may reach across words
+                yield self._ids(text).tobytes()
+                continue
+            if None in ids:
+                ids = list(map(self.known.get, words))
+                if None in ids:  # a new store began with the new words
+                    self._learn(set(words))
+                    ids = list(map(self.known.get, words))
+            yield b"".join(ids)
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text in turn, without special tokens around it."""
+        block, size = [], 0
+        for text in texts:
+            if block and size + len(text) > BLOCK_CHARS:
+                yield from self._encode_block(block)
+                block, size = [], 0
+            block.append(text)
+            size += len(text)
+        yield from self._encode_block(block)
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this process, whose known words serve all tasks that run in it."""
+    return WordTokenizer(path)

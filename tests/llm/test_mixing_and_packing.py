@@ -8,6 +8,7 @@ import pytest
 
 from geoslice.llm.bin_completion import complete_bins, pack_documents
 from geoslice.llm.cube_mixing import mix_sources, source_targets
+from geoslice.llm import token_ids
 from geoslice.llm.token_ids import WordTokenizer
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -52,8 +53,17 @@ def test_every_piece_is_used_and_sequences_are_full():
 @needs_vocabulary
 def test_word_store_gives_the_tokenizers_ids():
     words = WordTokenizer(VOCABULARY)
-    for text in ["", " ", "It's THE. É,É.. a|b | c.", "x<|endoftext|>y", "İx ΑΣ, Σ. ,. .", "a\u3000b\u00a0c 12,5", "e\u0301 \u0301 x"] * 2:
-        assert words.encode(text) == words._ids(text).tobytes()
+    texts = ["", " ", "It's THE. É,É.. a|b | c.", "x<|endoftext|>y", "İx ΑΣ, Σ. ,. .", "a\u3000b\u00a0c 12,5", "e\u0301 \u0301 x"] * 2
+    assert list(words.encode_all(texts)) == [words._ids(text).tobytes() for text in texts]
+
+
+@needs_vocabulary
+def test_word_store_outlives_its_size(monkeypatch):
+    monkeypatch.setattr(token_ids, "MAX_WORDS", 5)
+    monkeypatch.setattr(token_ids, "BLOCK_CHARS", 20)
+    words = WordTokenizer(VOCABULARY)
+    texts = [" ".join(random.Random(k).choices("one two three four five six seven eight nine ten, eleven. Twelve".split(), k=9)) for k in range(40)]
+    assert list(words.encode_all(texts)) == [words._ids(text).tobytes() for text in texts]
 
 
 @needs_vocabulary
