@@ -1,6 +1,7 @@
 """Source mixing and sequence packing: totals, bounds and exact round trips."""
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
