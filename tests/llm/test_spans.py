@@ -17,6 +17,12 @@ def test_valid_spans_only(spark):
         [("email", "a@b.example"), ("ip", "1.2.3.4"), ("ip", "5.6.7.8"), ("card", "4111-1111 1111 1111"), ("phone", "+1 (972) 555-6416")], [], []]
 
 
+def test_addresses_with_zeros(spark):
+    found = _found(spark, "0.0.0.0 10.0.0.1 010.000.1.1 192.168.0.7", "10.0.0.256 10.00300.0.1 0.0.0", "0" * 100_000 + ".0.0.0")
+    assert [[text for _, text in spans] for spans in found[:2]] == [["0.0.0.0", "10.0.0.1", "010.000.1.1", "192.168.0.7"], []]
+    assert len(found[2]) == 1
+
+
 def test_context_and_checksums_decide_on_further_kinds(spark):
     found = _found(spark, "IBAN GB82 WEST 1234 5698 7654 32.", "IBAN GB83 WEST 1234 5698 7654 32.", "call 415-555-2671", "row 415-555-2671",
                    "SSN: 123-45-6789", "part 123-45-6789")
