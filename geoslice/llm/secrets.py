@@ -18,12 +18,25 @@ MIN_GUESSES = 9.0
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-# A credential word, a link such as ':' or 'is', and the value up to a space or quote.
-_CONTEXT = re.compile(r"""(?ai:pass(?:word|wd|phrase|code)|\bpwd|\bpin|secret|token|api[_-]?key|credentials?|bearer)["']?"""
-                      r"""(?:\x20{0,3}(?:[:=]>?|\bis\b)\x20{0,3}|\x20)["'(]?([^\s"'<>(),;]+)""", re.A)
+# A credential word before a link such as ':' or 'is' and the start of a value, which may be the next credential word.
+_CONTEXT = re.compile(r"""(?ai:pass(?:word|wd|phrase|code)|\bpwd|\bpin|secret|token|api[_-]?key|credentials?|bearer)(?=["']?"""
+                      r"""(?:\x20{0,3}(?:[:=]>?|\bis\b)\x20{0,3}|\x20)["'(]?([^\s"'<>(),;]))""", re.A)
+_VALUE = re.compile(r"""[^\s"'<>(),;]+""", re.A)
+# The words in a value of letters only, as in 'JavaScript' or 'HTMLPage'.
+_WORDS = re.compile(r"[A-Z]+(?![^A-Z])|[A-Z]?[^A-Z]+")
+# Guesses, as powers of ten, for a word of any language and for a letter.
+_WORD_COST, _LETTER_COST = 4.0, 1.4
 _CUES = ("passw", "passp", "passc", "pwd", "pin", "secret", "token", "api", "credential", "bearer")
 
 
+def _value_cost(value: str) -> float:
+    """Guesses for a value in running text, where letters of one case are most likely a word."""
+    plain, cost = value.strip(".:!?"), guess_cost(value)
+    if plain.isalpha():
+        return min(cost, sum(min(_WORD_COST, _LETTER_COST * len(word)) for word in _WORDS.findall(plain)))
+    return cost
+
+
 def secret_spans(text: str | None, min_guesses: float = MIN_GUESSES) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret in ``text``, by start, then kind.
 
@@ -43,14 +56,16 @@ def secret_spans(text: str | None, min_guesses: float = MIN_GUESSES) -> list[tup
     found += [("hex", m.start(), m.end()) for m in _HEX.finditer(text)]
     if cued:
         taken = sorted(found, key=lambda s: s[1])
-        at, reach = 0, 0
+        at, reach, end = 0, 0, 0
         for m in _CONTEXT.finditer(text):
-            start, end = m.span(1)
+            start = m.start(1)
+            if start < end:  # part of the value before, which was weighed as a whole
+                continue
+            end = _VALUE.match(text, start).end()
             while at < len(taken) and taken[at][1] < end:
                 reach = max(reach, taken[at][2])
                 at += 1
-            # Prose after a credential word is letters only; a secret mixes in other characters.
-            if reach <= start and end - start >= 6 and not m[1].strip(".:!?").isalpha() and guess_cost(m[1]) >= min_guesses:
+            if reach <= start and end - start >= 6 and _value_cost(text[start:end]) >= min_guesses:
                 found.append(("guess", start, end))
     order = {k: i for i, k in enumerate((*BASE_KINDS, "guess"))}
     return sorted(found, key=lambda s: (s[1], order[s[0]]))

@@ -48,6 +48,19 @@ def test_secret_spans():
     assert secret_spans(None) == secret_spans("") == secret_spans("the secret of tokenization is simple") == []
 
 
+def test_secrets_after_several_credential_words():
+    values = lambda text: [text[a:b] for k, a, b in secret_spans(text) if k == "guess"]
+    assert values("the bearer token is x9K!vTq27LmZ") == values("secret token: x9K!vTq27LmZ") == ["x9K!vTq27LmZ"]
+    assert values("bearer:token=!x9K!vTq27LmZ") == ["token=!x9K!vTq27LmZ"]
+    assert len(values("token=!" * 50_000)) == 1
+
+
+def test_secrets_of_letters_only():
+    values = lambda text: [text[a:b] for k, a, b in secret_spans(text) if k == "guess"]
+    assert values("my token is qZkWmXvRtYpLsDfG.") == ["qZkWmXvRtYpLsDfG."]
+    assert values("a token is information, a secret JavaScript API Documentation, bearer TOKENIZATION") == []
+
+
 def test_secrets_of_rows(spark):
     docs = spark.createDataFrame([(1, None, 5), (2, "", 6), (3, "key AKIA" + "Z" * 16 + " end", 7)], "doc_id long, text string, spans int")
     assert [len(r.spans) for r in find_secrets(docs, ["doc_id"]).orderBy("doc_id").collect()] == [0, 0, 1]
