@@ -7,6 +7,7 @@ are those of its words one after the other.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -17,6 +18,13 @@ MAX_WORDS = 500_000
 # Texts whose new words are learned together, up to this many characters; a longer text stands alone.
 BLOCK_CHARS = 1 << 19
 _MARK = "|"
+# Characters at which Python splits words, but which are no white space to tokenizers.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_WORD = re.compile(rf"(?:\S|[{_SEPARATORS}])+")
+
+
+def _words(text: str) -> list[str]:
+    return _WORD.findall(text) if any(c in text for c in _SEPARATORS) else text.split()
 
 
 class WordTokenizer:
@@ -66,7 +74,7 @@ class WordTokenizer:
                 known[word] = known[stem] + (known[word[-1]] if len(stem) < len(word) else b"")
 
     def _encode_block(self, texts: list[str]) -> Iterator[bytes]:
-        split = [None if any(s in text for s in self.special) else text.split() for text in texts]
+        split = [None if any(s in text for s in self.special) else _words(text) for text in texts]
         found = [words and list(map(self.known.get, words)) for words in split]
         new = {w for words, ids in zip(split, found) if ids and None in ids for w, i in zip(words, ids) if i is None}
         if new:

@@ -54,7 +54,8 @@ def test_every_piece_is_used_and_sequences_are_full():
 @needs_vocabulary
 def test_word_store_gives_the_tokenizers_ids():
     words = WordTokenizer(VOCABULARY)
-    texts = ["", " ", "It's THE. É,É.. a|b | c.", "x<|endoftext|>y", "İx ΑΣ, Σ. ,. .", "a\u3000b\u00a0c 12,5", "e\u0301 \u0301 x"] * 2
+    texts = ["", " ", "It's THE. É,É.. a|b | c.", "x<|endoftext|>y", "İx ΑΣ, Σ. ,. .", "a\u3000b\u00a0c 12,5", "e\u0301 \u0301 x",
+             "ab\u001ccd", "\u001d", "A\u001e. b\u001f c\u0085d"] * 2
     assert list(words.encode_all(texts)) == [words._ids(text).tobytes() for text in texts]
 
 
