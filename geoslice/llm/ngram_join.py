@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoslice.llm.id_filter import rows_among
@@ -35,6 +35,8 @@ from geoslice.session import checkpoint_dir
 POOL = 5
 # Classes by which the suffix filter bounds the overlap of two sets.
 CLASSES = 256
+# A class of this size may hold more.
+FULL_CLASS = 32767
 # Times that nodes are compared with leaders, others each time, before groups are compared with each other.
 LEADER_ROUNDS = 3
 
@@ -57,7 +59,7 @@ def _describe(words: int):
                 keys.append(_set_key(s))
                 pooled.append(int((s >> np.uint64(60) < POOL).sum()))
                 classes.append(np.minimum(np.bincount((s & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES),
-                                          32767).astype(np.int16))
+                                          FULL_CLASS).astype(np.int16))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(pooled, pa.int64()),
                  pa.array(classes, pa.list_(pa.int16()))], ["id", "n", "key", "pooled", "classes"])
@@ -113,8 +115,10 @@ def _position_fits(percent: int):
 
 
 def _suffix_fits(percent: int):
-    """Two sets share no more of a class than the smaller one holds."""
-    most = F.aggregate(F.zip_with("ca", "cb", lambda x, y: F.least(x, y).cast("long")), F.lit(0).cast("long"), lambda s, x: s + x)
+    """Two sets share no more of a class than the smaller one holds; two full classes may share anything."""
+    def shared(x: Column, y: Column) -> Column:
+        return F.when(F.least(x, y) < FULL_CLASS, F.least(x, y).cast("long")).otherwise(F.least("na", "nb"))
+    most = F.aggregate(F.zip_with("ca", "cb", shared), F.lit(0).cast("long"), lambda s, x: s + x)
     return (100 + percent) * most >= percent * (F.col("na") + F.col("nb"))
 
 
@@ -143,8 +147,10 @@ def link_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     postings = docs.select("text").mapInArrow(_postings(words, percent), "token long, key long")
     frequent = postings.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     pooled = F.shiftrightunsigned("token", 60) < POOL
+    # Late shingles keep the unsigned order in which the postings were cut, so negative ones come last.
+    late = F.when(pooled, 0).when(F.col("token") >= 0, 1).otherwise(2)
     shared = postings.join(frequent, "token").select("key", F.struct(
-        (~pooled).alias("late"), F.when(pooled, F.col("df")).otherwise(0).alias("df"), "token").alias("s"))
+        late.alias("late"), F.when(pooled, F.col("df")).otherwise(0).alias("df"), "token").alias("s"))
     # One list per text, as long as its own prefix candidates at most; copies fall together.
     lists = shared.groupBy("key").agg(F.sort_array(F.collect_set("s")).alias("s")).join(nodes, "key")
     length = F.expr(f"n - floor(({percent} * n + 99) / 100) + 1").cast("int")

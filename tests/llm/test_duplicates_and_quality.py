@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from geoslice.llm.ngram_join import link_groups
+from geoslice.llm.ngram_join import _suffix_fits, link_groups
 from geoslice.llm.quality_ratio import judge_quality
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -41,6 +41,21 @@ def test_groups_equal_brute_force(spark):
     assert got == _groups(rows)
 
 
+def test_no_short_text_is_missed(spark):
+    rows = []
+    for k in range(2000):
+        words = [f"{k}x{i}" for i in range(14)]
+        rows += [(4 * k + c, " ".join(words[:12 + 2 * (c // 2)])) for c in range(4)]  # two copies each of 8 and 10 shingles
+    got = link_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r for r in got if r.component_id != r.doc_id // 4 * 4] == []
+
+
+def test_huge_sets_are_not_told_apart_by_full_classes(spark):
+    full = spark.createDataFrame([(12_000_000, 12_000_000, [32767] * 256, [32767] * 256), (900, 900, [3] * 256, [1] * 256)],
+                                 "na long, nb long, ca array<smallint>, cb array<smallint>")
+    assert [r[0] for r in full.select(_suffix_fits(75)).collect()] == [True, False]
+
+
 def test_groups_of_empty_and_repeated_rows(spark):
     assert link_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = spark.createDataFrame([(7, "a b c d e f"), (7, "a b c d e f"), (None, "a b c d e f"), (9, None)], "doc_id long, text string")
