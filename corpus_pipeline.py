@@ -16,7 +16,7 @@ from geoslice.llm.bin_completion import pack_documents
 from geoslice.llm.cube_mixing import mix_sources
 from geoslice.llm.id_filter import rows_except
 from geoslice.llm.ngram_join import link_groups
-from geoslice.llm.quality_ratio import judge_quality, trusted_ids
+from geoslice.llm.quality_ratio import held_out_labels, judge_quality, trusted_ids
 from geoslice.llm.secrets import without_secrets
 from geoslice.operators.common import cut_lineage
 from geoslice.session import checkpoint_dir
@@ -24,7 +24,8 @@ from geoslice.session import checkpoint_dir
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    judged = judge_quality(docs, trusted_ids(spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    judged = judge_quality(docs, trusted_ids(labels), held_out=held_out_labels(labels))
     return judged.where("kept").select(*docs.columns)
 
 

@@ -11,7 +11,7 @@ from geoslice.llm.chunk_fingerprints import fingerprint_documents
 from geoslice.llm.cube_mixing import mix_sources
 from geoslice.llm.ngram_join import link_groups
 from geoslice.llm.page_wrappers import extract_main_text
-from geoslice.llm.quality_ratio import judge_quality, trusted_ids
+from geoslice.llm.quality_ratio import held_out_labels, judge_quality, trusted_ids
 from geoslice.llm.url_language import host_and_path, judge_urls, seeded_labels
 from geoslice.llm.warc_chunks import archive_round_trip
 
@@ -41,7 +41,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and quality verdict of every document, against the texts labelled as good."""
-    judged = judge_quality(_table(spark, data_dir, "documents"), trusted_ids(_table(spark, data_dir, "labels")))
+    labels = _table(spark, data_dir, "labels")
+    judged = judge_quality(_table(spark, data_dir, "documents"), trusted_ids(labels), held_out=held_out_labels(labels))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "ratio")
 

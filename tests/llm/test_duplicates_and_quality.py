@@ -1,6 +1,7 @@
 """Near-duplicate groups and quality rules against plain Python on small texts, odd ones included."""
 
 import itertools
+import os
 import random
 import re
 
@@ -8,6 +9,7 @@ import pytest
 
 from geoslice.llm.ngram_join import _suffix_fits, link_groups
 from geoslice.llm.quality_ratio import judge_quality
+from geoslice.llm.queries import judged_documents
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -79,6 +81,15 @@ def test_text_unlike_the_trusted_is_rejected(judged):
     assert judged[0].bucket == "z"
 
 
+def test_larger_tables_are_judged_as_well(spark, data_root):
+    for size in ("sf0.01", "sf0.1"):
+        folder = os.path.join(data_root, size)
+        labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality").distinct()
+        kept = {(r.quality, r.kept): r["count"] for r in judged_documents(spark, folder).join(labels, "doc_id").groupBy("quality", "kept").count().collect()}
+        assert kept.get((0, True), 0) <= 0.04 * kept[0, False], (size, kept)
+        assert kept.get((1, False), 0) <= 0.04 * kept[1, True], (size, kept)
+
+
 def test_counts_of_odd_texts(judged):
     counts = lambda k: tuple(judged[k][c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"))
     assert counts(200) == counts(201) == (0, 0, 0, 0, 0, True)
