@@ -12,6 +12,7 @@ from geoslice.llm.cube_mixing import mix_sources
 from geoslice.llm.ngram_join import link_groups
 from geoslice.llm.page_wrappers import extract_main_text
 from geoslice.llm.quality_ratio import held_out_labels, judge_quality, trusted_ids
+from geoslice.llm.simhash_groups import group_by_simhash
 from geoslice.llm.url_language import host_and_path, judge_urls, seeded_labels
 from geoslice.llm.warc_chunks import archive_round_trip
 
@@ -94,3 +95,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages")
     found = extract_main_text(pages, host_and_path(F.col("url"))[0], ["page_id", "url"])
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: fingerprints that differ in three bits or fewer."""
+    grouped = group_by_simhash(_table(spark, data_dir, "documents"))
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")

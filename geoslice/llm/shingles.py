@@ -14,7 +14,9 @@ BLOCK_BYTES = 1 << 20
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _rng = np.random.default_rng(20240501)
-_BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+# Codes of bytes as they are, and with A-Z lower-cased.
+EXACT_BYTES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+_BYTE = EXACT_BYTES.copy()
 _BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
 _PLACE = _rng.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 _STEP = 0x9E3779B97F4A7C15
@@ -46,14 +48,18 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word (run of non-space bytes, A-Z lower-cased) of the texts in ``data``.
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers, from 0 on, of an odd 64-bit number and of its inverse."""
+    return _POWERS.get(n)
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte of every word (run of non-space bytes) of the texts in ``data``.
 
     Text i is ``data[offsets[i]:offsets[i + 1]]``, the first offset being 0.
-    Returns the words' hashes in order and, per text, the index of its first word.
     """
     if not len(data):
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     solid = ~_SPACE[data]
     start = solid.copy()
     start[1:] &= ~solid[:-1]
@@ -62,15 +68,28 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     edges = offsets[(offsets > 0) & (offsets < len(data))]
     start[edges] = solid[edges]
     end[edges - 1] = solid[edges - 1]
-    first, last = np.flatnonzero(start), np.flatnonzero(end)
-    up, down = _POWERS.get(len(data) + 1)
+    return np.flatnonzero(start), np.flatnonzero(end)
+
+
+def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray, codes: np.ndarray = EXACT_BYTES) -> np.ndarray:
+    """A hash of each span of bytes, both ends included."""
+    up, down = powers(len(data) + 1)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[data] * up[:len(data)], out=total[1:])
-    words = mix((total[last + 1] - total[first]) * down[first])
-    return words, np.searchsorted(first, offsets)
+    np.cumsum(codes[data] * up[:len(data)], out=total[1:])
+    return mix((total[last + 1] - total[first]) * down[first])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word of the texts in ``data``, A-Z lower-cased.
+
+    Returns the words' hashes in order and, per text, the index of its first word.
+    """
+    first, last = word_spans(data, offsets)
+    return span_hashes(data, first, last, _BYTE), np.searchsorted(first, offsets)
 
 
-def _blocks(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbouring texts of up to ``size`` bytes together; a longer text is a range of its own."""
     offsets = text_offsets(texts)
     at = 0
     while at < len(texts):
@@ -92,7 +111,7 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, words: int = SHINGLE_WORDS)
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
-    for at, to in _blocks(texts, BLOCK_BYTES):
+    for at, to in blocks(texts):
         offsets = text_offsets(texts)[at:to + 1]
         raw = texts.buffers()[2]
         data = np.frombuffer(raw, np.uint8)[offsets[0]:offsets[-1]] if raw is not None else np.empty(0, np.uint8)
