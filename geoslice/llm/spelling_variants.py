@@ -1,8 +1,8 @@
 """Group spelling variants: words one letter apart, found by walking a trie held as a table of edges.
 
-A word is cut into two or more blocks of at most eight letters.  Where two words are one
+A word is cut into blocks of about three letters.  Where two words are one
 edit apart, they agree before and after one of these blocks, so each block
-hangs in a trie whose root stands for the text around it.  States of (word, position,
+hangs in a trie whose root stands for the text around it, which few words share.  States of (word, position,
 node, edits) start at the root and are joined with the edges level by level: a
 state follows the edge with its next letter, or spends its one edit on another
 letter or an inserted one.  States that end at the end of a word with one edit
@@ -15,13 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoslice.operators.common import cut_lineage
+from geoslice.operators.common import cut_lineage, save_and_reread
 from geoslice.session import checkpoint_dir
 
 LETTERS = "A-Za-z\\u00C0-\\u00FF"
 MIN_LETTERS = 7
 MIN_COUNT = 2
-BLOCK_LETTERS = 8
+BLOCK_LETTERS = 3
 # A form is at least this many times as frequent as its variants.
 FORM_RATIO = 10
 
@@ -45,7 +45,8 @@ def _blocks(words: DataFrame) -> DataFrame:
     shorter, with the letter more in the middle, for that word to find.
     """
     cuts = F.array(*[F.struct((F.length("word") - more).alias("size"), F.lit(more).alias("more")) for more in (0, 1)])
-    count = F.greatest(F.lit(2), F.ceil(F.col("size") / BLOCK_LETTERS).cast("int"))
+    # Blocks of very long words grow with the cube root, since each block reads the whole word and each letter takes a level.
+    count = F.greatest(F.lit(2), F.ceil(F.col("size") / F.greatest(F.lit(BLOCK_LETTERS), F.ceil(F.cbrt("size")))).cast("int"))
     split = words.select("id", "word", F.inline(cuts)).where("size > 0").withColumn("count", count) \
         .select("*", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("k"))
     start = F.floor(F.col("k") * F.col("size") / F.col("count")).cast("int")
@@ -63,28 +64,30 @@ def _node(letters: Column) -> Column:
 def one_edit_pairs(words: DataFrame) -> DataFrame:
     """All pairs ``a, b`` of the distinct, non-null ``word``s that differ by one inserted, deleted or replaced letter, both ways round."""
     named = words.select(F.xxhash64("word").alias("id"), "word")
-    blocks = cut_lineage(_blocks(named))
+    blocks = _blocks(named)
     shared = blocks.groupBy("root").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("root")
-    blocks = cut_lineage(blocks.join(shared, "root"))
-    step = blocks.select("root", "middle").distinct().where("middle <> ''") \
+    blocks = save_and_reread(blocks.join(shared, "root"))
+    step = blocks.select("root", "middle").where("middle <> ''").distinct() \
         .select("root", "middle", F.explode(F.sequence(F.lit(1), F.length("middle"))).alias("i"))
-    edges = cut_lineage(step.select(
+    # An edge also knows a letter that comes after it ('' at the end of a block), so that dead ends are never entered.
+    edges = save_and_reread(step.select(
         _node(F.substring("middle", F.lit(1), F.col("i") - 1)).alias("node"), F.substring("middle", F.col("i"), F.lit(1)).alias("letter"),
-        _node(F.substring("middle", F.lit(1), F.col("i"))).alias("child")).distinct())
+        _node(F.substring("middle", F.lit(1), F.col("i"))).alias("child"), F.substring("middle", F.col("i") + 1, F.lit(1)).alias("then")).distinct())
     ends = blocks.select(_node(F.col("middle")).alias("node"), F.col("id").alias("b"))
 
     states = blocks.where("own").select(F.col("id").alias("a"), "middle", F.lit(0).alias("at"), _node(F.lit("")).alias("node"), F.lit(0).alias("edits"))
-    here = F.substring("middle", F.col("at") + 1, F.lit(1))
-    moves = {
-        "follow": (F.col("letter") == here, F.col("at") + 1, F.col("edits")),
-        "replace": ((F.col("edits") == 0) & (here != "") & (F.col("letter") != here), F.col("at") + 1, F.lit(1)),
-        "insert": (F.col("edits") == 0, F.col("at"), F.lit(1)),
-    }
-    options = F.array_compact(F.array(*[F.when(may, F.struct(at.alias("at"), edits.alias("edits"))) for may, at, edits in moves.values()]))
+    here, after = F.substring("middle", F.col("at") + 1, F.lit(1)), F.substring("middle", F.col("at") + 2, F.lit(1))
+    untouched, letter, then = F.col("edits") == 0, F.col("letter"), F.col("then")
+    moves = [
+        ((letter == here) & (then == after), F.col("at") + 1, F.col("edits")),
+        (untouched & (here != "") & (letter != here) & (then == after), F.col("at") + 1, F.lit(1)),
+        (untouched & (then == here), F.col("at"), F.lit(1)),
+    ]
+    options = F.array_compact(F.array(*[F.when(may, F.struct(at.alias("at"), edits.alias("edits"))) for may, at, edits in moves]))
     found = None
     while states.limit(1).count():
-        stepped = states.join(edges, "node").withColumn("options", options)
-        states = cut_lineage(stepped.select("a", "middle", F.col("child").alias("node"), F.inline("options")))
+        stepped = states.join(edges, "node").where(moves[0][0] | moves[1][0] | moves[2][0]).withColumn("options", options)
+        states = save_and_reread(stepped.select("a", "middle", F.col("child").alias("node"), F.inline("options")))
         over = (F.col("edits") == 1) & (F.col("at") == F.length("middle"))
         done = states.where(over).select("a", "node")
         found = done if found is None else found.unionByName(done)
