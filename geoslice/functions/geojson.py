@@ -17,9 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoslice.operators.common import with_value
+
 # GeoJSON geometry types (RFC 7946), case-sensitive, and the array depth of
 # their "coordinates" member.
 COORDINATE_DEPTH = {
@@ -99,7 +101,7 @@ def _simple_problem(v: Column) -> Column:
             reason = F.when(~shape_ok, F.lit("bad_coordinates"))
         branches = (F.when(gtype == name, reason) if branches is None
                     else branches.when(gtype == name, reason))
-    return F.when(coords_v.isNull() | F.is_variant_null(coords_v), F.lit("bad_coordinates")) \
+    return F.when(coords_v.isNull() | F.is_variant_null(coords_v) | (gtype == COLLECTION), F.lit("bad_coordinates")) \
         .otherwise(branches)
 
 
@@ -109,49 +111,70 @@ def _is_object(v: Column) -> Column:
 
 
 def _member_problem(v: Column) -> Column:
-    """Problem of one variant geometry object that may not be a collection (members, nested once)."""
+    """Problem of one variant geometry object inside a collection or alone.
+
+    A collection inside a collection has no coordinates of its own, which counts as missing ones.
+    """
     gtype = F.try_variant_get(v, "$.type", "string")
     return (F.when(v.isNull() | F.is_variant_null(v) | ~_is_object(v), F.lit("bad_type"))
-            .when(gtype.isNull() | ~gtype.isin(list(COORDINATE_DEPTH)), F.lit("bad_type"))
+            .when(gtype.isNull() | ~gtype.isin(GEOMETRY_TYPES), F.lit("bad_type"))
             .otherwise(_simple_problem(v)))
 
 
-def has_trailing_text(text: Column) -> Column:
-    """True if a text is not one JSON value alone.
+def _once(value: Column, fn: Callable[[Column], Column]) -> Column:
+    """``fn(value)`` with ``value`` computed once, however often ``fn`` uses it."""
+    return F.get(F.transform(F.array(value), fn), 0)
 
-    The parser ignores what follows a value; as a member of an object, a value
-    followed by more text doesn't parse.
-    """
-    return F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNull()
 
+def one_json_value(text: Column) -> Column:
+    """The variant of a text that is exactly one JSON value; NULL for anything else.
 
-def parse_geometry(text: Column) -> Column:
-    """Parse GeoJSON text once into a variant (NULL when it is not JSON)."""
-    return F.try_parse_json(text)
+    The parser ignores what follows a value.  So the text is parsed as the first element of a list that
+    ends with a hash of the text: whatever closes the list early loses the hash.
+    """
+    mark = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return _once(listed, lambda v: F.when(F.try_variant_get(v, "$[1]", "long") == mark, F.try_variant_get(v, "$[0]", "variant")))
 
 
-def geometry_problem(text: Column, v: Column | None = None) -> Column:
-    """Why a GeoJSON geometry text is invalid, or NULL when it is valid (NULL text is valid).
+def one_json_object(text: Column, schema: str) -> Column:
+    """The fields in ``schema`` of a text that is exactly one JSON object; NULL for anything else."""
+    mark = F.xxhash64(text)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_mark":'), mark.cast("string"), F.lit("}]")),
+                         f"array<struct<{schema}, _mark: long>>")
+    return _once(listed, lambda v: F.when((F.size(v) == 2) & (F.get(v, 1)["_mark"] == mark), F.get(v, 0)))
 
-    ``v`` is the text already parsed with :func:`parse_geometry`, when the
-    caller keeps it as a column to parse only once.  Checks in order:
-    ``not_json`` (empty or unparseable), ``not_object``, ``bad_type`` (missing
-    or not one of the seven types, case-sensitive), ``bad_coordinates`` (not
-    nested to the type's depth with positions of 2 or 3 numbers; collections
-    check each member), ``bad_ring`` (a ring with fewer than 4 positions or not
-    closed).
-    """
-    if v is None:
-        v = parse_geometry(text)
+
+def _geometry_problem(v: Column) -> Column:
     gtype = F.try_variant_get(v, "$.type", "string")
     members = _as_members(v)
-    member_problems = F.filter(F.transform(members, _member_problem), lambda p: p.isNotNull())
-    return (F.when(text.isNull(), F.lit(None).cast("string"))
-            .when(v.isNull() | has_trailing_text(text), F.lit("not_json"))
+    names = F.array(*[F.lit(p) for p in PROBLEMS])
+    # Of all members' problems, the one whose check comes first.
+    first = F.array_min(F.transform(members, lambda m: F.array_position(names, _member_problem(m)))).cast("int")
+    return (F.when(v.isNull(), F.lit("not_json"))
             .when(F.is_variant_null(v) | ~_is_object(v), F.lit("not_object"))
             .when(gtype.isNull() | ~gtype.isin(GEOMETRY_TYPES), F.lit("bad_type"))
             .when(members.isNull(), F.lit("bad_coordinates"))
-            .otherwise(F.try_element_at(member_problems, F.lit(1))))
+            .otherwise(F.get(names, first - 1)))
+
+
+def with_geometry_check(df: DataFrame) -> DataFrame:
+    """Add ``_g``, the text in ``geometry`` parsed once, and ``geometry_problem``: why it is no valid geometry, or NULL.
+
+    A missing geometry is valid.  Checks in order:
+    ``not_json`` (not exactly one JSON value), ``not_object``, ``bad_type`` (missing
+    or not one of the seven types, case-sensitive), ``bad_coordinates`` (not
+    nested to the type's depth with positions of 2 or 3 numbers), ``bad_ring`` (a ring with fewer than 4 positions or not
+    closed).  Collections check each member; the first check that any fails is the reason.  Of repeated keys the last one counts.
+    """
+    accept_repeated_keys(df.sparkSession)
+    parsed = with_value(df, "_g", one_json_value(F.col("geometry")))
+    return with_value(parsed, "geometry_problem", F.when(F.col("geometry").isNotNull(), _geometry_problem(F.col("_g"))))
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's variant parser take JSON objects with repeated keys, which are valid JSON."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _as_members(v: Column) -> Column:
@@ -261,26 +284,11 @@ def with_rewritten_geometry(df, v: str, out: str, digits: int | None = None,
         members = map_numbers(members, lambda x: quantize(x, precision))
     if when is not None:
         members = F.when(when, members)
-    staged = df.withColumn("_members", members).withColumn("_collection", geometry_type(F.col(v)) == COLLECTION)
+    staged = with_value(df, "_members", members).withColumn("_collection", geometry_type(F.col(v)) == COLLECTION)
     return staged.withColumn(out, members_to_json(F.col("_members"), F.col("_collection"))) \
         .drop("_members", "_collection")
 
 
-def normalize_geometry_text(v: Column, digits: int = 9) -> Column:
-    """Re-emit a valid parsed geometry with coordinates rounded to ``digits`` decimals.
-
-    As one expression; prefer :func:`with_rewritten_geometry` on DataFrames.
-    """
-    return members_to_json(geometry_members(v, digits), geometry_type(v) == COLLECTION)
-
-
-def quantize_geometry_text(v: Column, precision: float = 1e-5) -> Column:
-    """Re-emit a valid parsed geometry with coordinates snapped to multiples of ``precision``."""
-    members = geometry_members(v)
-    return members_to_json(map_numbers(members, lambda x: quantize(x, precision)),
-                           geometry_type(v) == COLLECTION)
-
-
 def position_count(members: Column) -> Column:
     """Number of coordinate positions in a member list (closing positions included)."""
     per_member = F.transform(members, lambda m: F.aggregate(

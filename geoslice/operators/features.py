@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoslice.functions import geojson as G
+from geoslice.functions.geojson import with_geometry_check
 from geoslice.operators.common import broadcast_if_bounded
 from geoslice.schema import FEATURE_PROPERTIES, LAYER_ROW_COLUMNS
 
@@ -14,12 +15,6 @@ COLLECTION_HEADER = '{"type":"FeatureCollection","features":['
 COLLECTION_FOOTER = "]}"
 
 
-def with_geometry_check(df: DataFrame) -> DataFrame:
-    """Add ``_g`` (the geometry parsed once) and ``geometry_problem`` (NULL when valid or absent)."""
-    parsed = df.withColumn("_g", G.parse_geometry(F.col("geometry")))
-    return parsed.withColumn("geometry_problem", G.geometry_problem(F.col("geometry"), F.col("_g")))
-
-
 def quarantine_bad_geometry(regions: DataFrame) -> DataFrame:
     """Source rows whose geometry text is not a valid GeoJSON geometry, with the reason."""
     return (with_geometry_check(regions).where(F.col("geometry_problem").isNotNull())

@@ -17,9 +17,11 @@ from geoslice.operators import features as feat
 from geoslice.operators import temporal as tmp
 from geoslice.plans import export as ex
 from geoslice.plans.region_jobs import DEFAULT_BASE_URL
+from geoslice.plans.update import update_export_folders
 from geoslice.schema import DEFAULT_MAX_BYTES
 from geoslice.session import output_root
-from geoslice.sources.regions import region_table
+from geoslice.sources.layer_files import read_layer_files
+from geoslice.sources.regions import region_table, spread_small_scan
 
 
 def _assigned(spark, data_dir, base_url=DEFAULT_BASE_URL, codes=None, checked: bool = False) -> DataFrame:
@@ -114,3 +116,10 @@ def rerun_after_stop(spark, data_dir, root: str | None = None, base_url: str = D
     target = root or output_root(spark)
     ex.export_regions(region_table(spark, data_dir), target, base_url, codes, max_bytes).collect()
     return ex.export_regions(region_table(spark, data_dir), target, base_url, codes, max_bytes)
+
+
+def update_export_folder(spark, data_dir, root: str | None = None, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Write the layer files whose features changed, for every stored export folder; report all layers."""
+    files = spread_small_scan(read_layer_files(spark, f"{data_dir.rstrip('/')}/layer_files.parquet"))
+    features = feat.assigned_features(_assigned(spark, data_dir, base_url, checked=True))
+    return update_export_folders(files, features, root or output_root(spark))

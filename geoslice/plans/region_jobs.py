@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from geoslice.operators import catalog as cat
+from geoslice.operators import containment
 from geoslice.operators import reports as rep
 from geoslice.operators import temporal as tmp
 from geoslice.sources.regions import region_table
@@ -147,3 +148,8 @@ def regions_by_year(spark, data_dir, from_year: int = 2000, to_year: int = 2035)
 
 def slice_changes(spark, data_dir) -> DataFrame:
     return rep.slice_changes(_regions(spark, data_dir))
+
+
+def locate_ports(spark, data_dir, year: int = 2021) -> DataFrame:
+    """The regions of every type that contain each port in one year."""
+    return containment.locate_ports(tmp.layer_as_of_year(tmp.weighted_sliced_regions(_regions(spark, data_dir)), year))

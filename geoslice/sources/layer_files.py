@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoslice.functions.geojson import one_json_object
+from geoslice.operators.common import with_value
 from geoslice.schema import FEATURE_PROPERTIES, LAYER_FILE_SCHEMA, PUBLISHED_SCHEMA
 
 # Feature fields read from layer files; geometry stays JSON text.
-_PROPERTY_TYPES = {"year_start": "int", "year_end": "int"}
+# Years may be written as 2001.0, which an integer field would not take.
+_PROPERTY_TYPES = {"year_start": "double", "year_end": "double"}
 FEATURE_STRUCT = ("struct<id: string, type: string, geometry: string, properties: struct<"
                   + ", ".join(f"{p}: {_PROPERTY_TYPES.get(p, 'string')}" for p in FEATURE_PROPERTIES)
                   + ">>")
 COLLECTION_SCHEMA = f"type: string, features: array<{FEATURE_STRUCT}>"
-RAW_COLLECTION_SCHEMA = "type: string, features: array<string>"
+RAW_COLLECTION_SCHEMA = "type: string, crs: string, features: array<string>"
 
 
 def read_layer_files(spark: SparkSession, source: str) -> DataFrame:
@@ -57,13 +60,10 @@ def _root_pattern(root: str) -> str:
 def parse_collections(files: DataFrame, raw: bool = False) -> DataFrame:
     """Parse each file's text as a FeatureCollection (``parsed`` column; fields NULL when it does not parse).
 
-    With ``raw`` the features stay JSON text, ready to be written again unchanged.
+    With ``raw`` the features stay JSON text, ready to be written again unchanged, and so does the ``crs`` member.
     """
     schema = RAW_COLLECTION_SCHEMA if raw else COLLECTION_SCHEMA
-    # Read as the only element of a list, so that text after the object makes the file malformed.
-    listed = F.from_json(F.concat(F.lit("["), F.col("content"), F.lit("]")), f"array<struct<{schema}>>")
-    return files.withColumn("_listed", listed) \
-        .withColumn("parsed", F.when(F.size("_listed") == 1, F.col("_listed")[0])).drop("_listed")
+    return with_value(files, "parsed", one_json_object(F.col("content"), schema))
 
 
 def read_geojson(files: DataFrame) -> DataFrame:
@@ -78,9 +78,12 @@ def read_geojson(files: DataFrame) -> DataFrame:
     exploded = parsed.select("path", F.posexplode(F.col("parsed.features")).alias("feature_index", "f"))
     # Spread the features of each file over many tasks before any geometry work.
     exploded = exploded.repartition("path", "feature_index")
+    def value(name: str) -> Column:
+        field = F.col(f"f.properties.{name}")
+        return field if name not in _PROPERTY_TYPES else F.when(field == F.floor(field), field.try_cast("int"))
     return exploded.select("path", F.col("feature_index").cast("int"), F.col("f.id").alias("id"),
                            F.col("f.geometry").alias("geometry"),
-                           *[F.col(f"f.properties.{p}").alias(p) for p in
+                           *[value(p).alias(p) for p in
                              ["name", "biome", "country", "region_id", "year_start", "year_end",
                               "parent_name", "node_type_name", "node_type_slug",
                               "parent_node_type_name"]])

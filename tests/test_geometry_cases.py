@@ -114,7 +114,7 @@ def test_budget_edge_and_points_cannot_shrink(spark):
     listing = {r.path for r in budget.oversized_files(budget.list_layer_files(df), size + 1).collect()}
     assert listing == {"r/bb/port-1-9999.geo.json"}
     # Compact re-encoding alone cannot halve the file, and points have nothing to remove.
-    report, feats = budget.fit_to_budget(df, max_bytes=size // 2)
+    report, feats, _ = budget.fit_to_budget(df, max_bytes=size // 2)
     rows = {r.path: r for r in report.collect()}
     assert rows["r/aa/port-1-9999.geo.json"].status == "over_budget"
     assert rows["r/aa/port-1-9999.geo.json"].rounds == 1

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from geoslice.functions.geojson import geometry_problem
+from geoslice.functions.geojson import with_geometry_check
 from geoslice.operators import catalog as cat
 from geoslice.operators import vertices as vx
 from geoslice.operators.components import connected_components
@@ -72,14 +72,40 @@ def test_catalog_text_keeps_line_separators(spark, out_dir):
     assert json.loads(read_text(out_dir, "metadata.json"))[0]["country"] == country
 
 
-def test_text_after_a_value_is_malformed(spark):
-    texts = [(POINT, None), (f" {POINT}\n", None), (POINT + " xyz", "not_json"), (POINT + "," + POINT, "not_json"), ("", "not_json"), ("[1]", "not_object")]
-    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "i int, t string")
-    assert [r.p for r in df.orderBy("i").select(geometry_problem(F.col("t")).alias("p")).collect()] == [p for _, p in texts]
-    whole = '{"type":"FeatureCollection","features":[{"id":"a","type":"Feature","geometry":null,"properties":{}}]}'
-    listing = files(spark, [("r/a/x-1-2.geo.json", whole), ("r/b/x-1-2.geo.json", whole + " {}")])
-    assert sorted((r.path, r.status) for r in layer_file_health(listing).collect()) == [("r/a/x-1-2.geo.json", "ok"), ("r/b/x-1-2.geo.json", "malformed")]
-    assert [r.path for r in read_geojson(listing).collect()] == ["r/a/x-1-2.geo.json"]
+def _collection(*members):
+    return '{"type":"GeometryCollection","geometries":[' + ",".join(members) + "]}"
+
+
+OPEN_RING = '{"type":"Polygon","coordinates":[[[0,0],[1,0],[1,1],[0,1]]]}'
+FLAT_POINT = '{"type":"Point","coordinates":1}'
+
+GEOMETRY_TEXTS = [
+    (POINT, None), (f" {POINT}\n", None), (POINT + " xyz", "not_json"), (POINT + "," + POINT, "not_json"), ("", "not_json"),
+    (POINT + "}", "not_json"), (POINT + "]", "not_json"), (POINT + ",0]", "not_json"), ("[1]", "not_object"), ("null", "not_object"),
+    ('{"type":"Line","type":"Point","coordinates":[1,2]}', None),
+    (_collection(OPEN_RING, FLAT_POINT), "bad_coordinates"), (_collection(OPEN_RING, POINT), "bad_ring"),
+    (_collection(FLAT_POINT, '{"type":"point"}'), "bad_type"), (_collection(POINT, _collection(POINT)), "bad_coordinates"),
+]
+
+
+def test_reasons_of_bad_geometry(spark):
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(GEOMETRY_TEXTS)], "i int, geometry string")
+    assert [r.geometry_problem for r in with_geometry_check(df).orderBy("i").collect()] == [p for _, p in GEOMETRY_TEXTS]
+
+
+def test_a_file_is_one_json_value(spark):
+    whole = '{"type":"FeatureCollection","features":[{"id":"a","type":"Feature","geometry":null,"properties":{"year_start":2001.0,"year_end":2002.5}}]}'
+    tails = {"a": "", "b": " {}", "c": "}", "d": "]", "e": "\n"}
+    listing = files(spark, [(f"r/{k}/x-1-2.geo.json", whole + tail) for k, tail in tails.items()])
+    assert {r.path[2]: r.status for r in layer_file_health(listing).collect()} == {"a": "ok", "b": "malformed", "c": "malformed", "d": "malformed", "e": "ok"}
+    assert sorted((r.path[2], r.year_start, r.year_end) for r in read_geojson(listing).collect()) == [("a", 2001, None), ("e", 2001, None)]
+
+
+def test_each_text_is_parsed_once(spark):
+    listing = files(spark, [("r/a/x-1-2.geo.json", "{}")])
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan(read_geojson(listing)).count("from_json") == 1
+    assert plan(vx.vertex_table(read_geojson(listing))).lower().count("parsejson") == 1
 
 
 def test_empty_collections_still_make_a_file(spark, out_dir):
