@@ -3,12 +3,11 @@
 Two texts link when the Jaccard similarity of their shingle sets reaches a
 threshold.  In any fixed order of shingles, two linked sets share one within
 their first ``n - ceil(t * n) + 1`` shingles (the prefix), so only prefixes are
-joined.  The order puts rare shingles first; a shingle of one text only can't
-link anything, and a text whose prefix has no other kind leaves at once.
-
-To count fewer shingles, the order begins with a fixed share of the hash space
-(the pool): frequencies are counted there over all texts, and shingles outside
-it follow in hash order, needed only by texts with too few in the pool.
+joined.  The order puts rare shingles first, so that passages which many texts
+share hardly ever take part.  It needs no exact frequencies, only the same order for all
+texts: shingles are counted by hash in a table of cells, which grows with the corpus up
+to a size that every task can hold.  A text whose prefix has only shingles of
+its own leaves at once.
 
 Texts with equal sets are one node.  Groups may hold any number of nodes, so
 pairs are not enumerated within them: nodes are first compared with one leader
@@ -31,8 +30,11 @@ from geoslice.operators.common import cut_lineage
 from geoslice.operators.components import connected_components
 from geoslice.session import checkpoint_dir
 
-# Share of the hash space, in sixteenths, whose shingles are ordered by frequency.
-POOL = 5
+# Cells by which shingles are ordered: one for this many bytes of text, within bounds of 1 to 64 MB.
+BYTES_PER_CELL = 64
+CELL_BITS = (20, 26)
+# Cells travel in ranges of this many.
+RANGE_BITS = 16
 # Classes by which the suffix filter bounds the overlap of two sets.
 CLASSES = 256
 # A class of this size may hold more.
@@ -50,37 +52,95 @@ def _set_key(shingles: np.ndarray) -> int:
 
 
 def _describe(words: int):
-    """Per text: id, size and key of its set, shingles in the pool, and sizes of its classes."""
+    """Per text: id, the number to look it up by, size and key of its set, and sizes of its classes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, pooled, classes = [], [], [], []
-            for s in shingle_sets(batch.column(1), words):
+            sizes, keys, classes = [], [], []
+            for s in shingle_sets(batch.column(2), words):
                 sizes.append(len(s))
                 keys.append(_set_key(s))
-                pooled.append(int((s >> np.uint64(60) < POOL).sum()))
                 classes.append(np.minimum(np.bincount((s & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES),
                                           FULL_CLASS).astype(np.int16))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(pooled, pa.int64()),
-                 pa.array(classes, pa.list_(pa.int16()))], ["id", "n", "key", "pooled", "classes"])
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                 pa.array(classes, pa.list_(pa.int16()))], ["id", "look", "n", "key", "classes"])
+    return run
+
+
+def _count_cells(words: int, cells: int):
+    """How many shingles of a task's texts fall into each cell, in ranges of cells."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, waiting, size = np.zeros(cells, np.uint32), [], 0
+        for batch in batches:
+            for s in shingle_sets(batch.column(0), words):
+                waiting.append((s & np.uint64(cells - 1)).astype(np.int64))
+                size += len(s)
+                if size > cells:
+                    counts += np.bincount(np.concatenate(waiting), minlength=cells).astype(np.uint32)
+                    waiting, size = [], 0
+        if size:
+            counts += np.bincount(np.concatenate(waiting), minlength=cells).astype(np.uint32)
+        for k, part in enumerate(counts.reshape(-1, 1 << RANGE_BITS)):
+            if part.any():
+                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.tobytes()])], ["part", "counts"])
     return run
 
 
-def _postings(words: int, percent: int):
-    """The shingles that may belong to each text's prefix: the pool's, and the next ones where those are too few."""
+def _add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum counts of equal ranges, which follow each other, and keep them as eighths of a doubling in one byte."""
+    def result():
+        levels = (8 * np.log2(1.0 + total)).astype(np.uint8)
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([levels.tobytes()])], ["part", "levels"])
+    part = total = None
+    for batch in batches:
+        for k, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+            values = np.frombuffer(counts.as_buffer(), np.uint32).astype(np.uint64)
+            if k != part:
+                if part is not None:
+                    yield result()
+                part, total = k, np.zeros(1 << RANGE_BITS, np.uint64)
+            total += values
+    if part is not None:
+        yield result()
+
+
+def shingle_levels(docs: DataFrame, words: int) -> np.ndarray:
+    """A level for each cell that rises with the number of shingles in it, over the whole column ``text``; 64 MB at most."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(max(int(size // BYTES_PER_CELL).bit_length(), CELL_BITS[0]), CELL_BITS[1])
+    counted = docs.select("text").mapInArrow(_count_cells(words, 1 << bits), "part int, counts binary")
+    added = counted.repartition("part").sortWithinPartitions("part").mapInArrow(_add_cells, "part int, levels binary")
+    levels = np.zeros((1 << bits - RANGE_BITS, 1 << RANGE_BITS), np.uint8)
+    for row in added.collect():
+        levels[row.part] = np.frombuffer(row.levels, np.uint8)
+    return levels.reshape(-1)
+
+
+def _postings(words: int, percent: int, shared_levels):
+    """The shingles in each text's prefix with their places in the order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels = shared_levels.value
+        mask = np.uint64(len(levels) - 1)
         for batch in batches:
-            keys, tokens = [], []
+            keys, tokens, places = [], [], []
             for s in shingle_sets(batch.column(0), words):
-                if not len(s):
-                    continue
-                # Sorted by hash, the pool comes first.
-                take = max(int((s >> np.uint64(60) < POOL).sum()), _prefix_length(len(s), percent))
-                tokens.append(s[:take])
-                keys.append(np.full(take, _set_key(s), np.int64))
+                # Shingles of one level stay in the order of their hashes.
+                prefix = s[np.argsort(levels[s & mask], kind="stable")[:_prefix_length(len(s), percent)]]
+                tokens.append(prefix)
+                keys.append(np.full(len(prefix), _set_key(s), np.int64))
+                places.append(np.arange(len(prefix), dtype=np.int32))
             if tokens:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(keys))], ["token", "key"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in ([t.view(np.int64) for t in tokens], keys, places)],
+                                                 ["token", "key", "i"])
+    return run
+
+
+def _own_texts(words: int):
+    """Keep the texts whose set is that of the key beside them, for ids that come with several texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [_set_key(s) for s in shingle_sets(batch.column(1), words)]
+            yield batch.filter(pa.array([k == own for k, own in zip(keys, batch.column(0).to_pylist())], pa.bool_()))
     return run
 
 
@@ -88,17 +148,13 @@ def _verify(words: int, percent: int):
     """Keep the pairs whose texts link; each text's set is made once per run of equal neighbours."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            a = batch.column(0).to_pylist()
             linked, known, last = [], None, None
-            lefts = batch.column(2)
-            rights = shingle_sets(batch.column(3), words)
-            for i, right in enumerate(rights):
+            for i, right in enumerate(shingle_sets(batch.column(3), words)):
                 if known != a[i]:
-                    known, last = a[i], next(shingle_sets(lefts.slice(i, 1), words))
+                    known, last = a[i], next(shingle_sets(batch.column(2).slice(i, 1), words))
                 shared = len(np.intersect1d(last, right, assume_unique=True))
-                # The keys are checked as well, for ids that come with several texts.
-                linked.append(100 * shared >= percent * (len(last) + len(right) - shared)
-                              and _set_key(last) == a[i] and _set_key(right) == b[i])
+                linked.append(100 * shared >= percent * (len(last) + len(right) - shared))
             keep = pa.array(linked, pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], ["a", "b"])
     return run
@@ -137,30 +193,17 @@ def link_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Texts are looked up by a hash of the id; those without an id by a hash of their own.
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")) \
+        .select("id", F.when(F.col("id").isNotNull(), F.xxhash64("id")).otherwise(F.xxhash64("text")).alias("look"), "text")
     id_type = docs.schema["id"].dataType.simpleString()
-    described = cut_lineage(docs.mapInArrow(
-        _describe(words), f"id {id_type}, n long, key long, pooled long, classes array<smallint>"))
-    nodes = described.where("n > 0").groupBy("key") \
-        .agg(F.min("id").alias("id"), F.min("n").alias("n"), F.min("pooled").alias("pooled"))
-
-    postings = docs.select("text").mapInArrow(_postings(words, percent), "token long, key long")
-    frequent = postings.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
-    pooled = F.shiftrightunsigned("token", 60) < POOL
-    # Late shingles keep the unsigned order in which the postings were cut, so negative ones come last.
-    late = F.when(pooled, 0).when(F.col("token") >= 0, 1).otherwise(2)
-    shared = postings.join(frequent, "token").select("key", F.struct(
-        late.alias("late"), F.when(pooled, F.col("df")).otherwise(0).alias("df"), "token").alias("s"))
-    # One list per text, as long as its own prefix candidates at most; copies fall together.
-    lists = shared.groupBy("key").agg(F.sort_array(F.collect_set("s")).alias("s")).join(nodes, "key")
-    length = F.expr(f"n - floor(({percent} * n + 99) / 100) + 1").cast("int")
-    # Shingles of no other text come first in the order; they take their places in the prefix.
-    alone = F.greatest(F.col("pooled").cast("int"), length) - F.size("s")
-    prefix = F.when(F.col("pooled") < length, F.col("s")) \
-        .otherwise(F.slice("s", F.lit(1), F.greatest(length - alone, F.lit(0))))
-    members = cut_lineage(lists.select(
-        "key", "n", F.when(F.col("pooled") < length, 0).otherwise(alone).alias("before"), F.posexplode(prefix).alias("at", "s"))
-        .select("key", "n", (F.col("before") + F.col("at")).alias("i"), F.col("s.token").alias("token")))
+    described = cut_lineage(docs.mapInArrow(_describe(words), f"id {id_type}, look long, n long, key long, classes array<smallint>"))
+    nodes = described.where("n > 0").groupBy("key").agg(F.min("id").alias("id"), F.min("look").alias("look"), F.min("n").alias("n"))
+
+    levels = spark.sparkContext.broadcast(shingle_levels(docs, words))
+    postings = docs.select("text").mapInArrow(_postings(words, percent, levels), "token long, key long, i int")
+    frequent = postings.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where("df > 1").select("token")
+    members = cut_lineage(postings.join(frequent, "token").join(nodes.select("key", "n"), "key").distinct())
 
     def checked(pairs: DataFrame) -> DataFrame:
         """Links among candidate pairs ``a, b`` of node keys: suffix filter, then the texts, once per pair."""
@@ -169,8 +212,10 @@ def link_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         second = side.toDF("b", "nb", "cb")
         likely = cut_lineage(pairs.distinct().join(first, "a").join(second, "b").where(_suffix_fits(percent)).select("a", "b"))
         wanted = likely.select(F.col("a").alias("key")).unionByName(likely.select(F.col("b").alias("key"))).distinct() \
-            .join(nodes, "key").select("key", "id")
-        texts = cut_lineage(rows_among(docs, wanted.select("id").distinct(), "id").join(wanted, "id").select("key", "text"))
+            .join(nodes, "key").select("key", "look")
+        texts = rows_among(docs, wanted.select("look").distinct(), "look").join(wanted, "look").select("key", "text")
+        # One copy of each text is enough, however many rows hold it.
+        texts = cut_lineage(texts.mapInArrow(_own_texts(words), "key long, text string").groupBy("key").agg(F.first("text").alias("text")))
         with_texts = likely.join(texts.toDF("b", "tb"), "b").join(texts.toDF("a", "ta"), "a").select("a", "b", "ta", "tb")
         return cut_lineage(with_texts.mapInArrow(_verify(words, percent), "a long, b long"))
 

@@ -25,6 +25,10 @@ from geoslice.llm.words import A_WORD, paired_hashes, with_value, word_hashes, w
 
 # Buckets per square root of the corpus's characters: distinct n-grams grow more slowly than the text.
 BUCKET_RATE = 20
+# Characters counted by one task at least, unless cores would idle: each task shuffles a count for almost every bucket.
+TASK_CHARS = 1 << 28
+# Weights are whole thousandths, two bytes each.
+WEIGHT_UNIT = 1000
 # Texts that stand for the target distribution, at most; ids of this many are broadcast (under 2 MB).
 MAX_TRUSTED = 50_000
 # Mean log ratio per n-gram below which a text is rejected where no labelled texts tell.
@@ -68,12 +72,13 @@ def bucket_count(docs: DataFrame, text_col: str = "text") -> int:
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row with ``weights``: per bucket, log p(bucket | trusted) - log p(bucket | all texts).
+    """One row with ``weights``: per bucket, log p(bucket | trusted) - log p(bucket | all texts), in thousandths.
 
     The trusted estimate is smoothed towards the corpus with the weight of one
     n-gram per bucket, so a bucket without evidence weighs little.
     """
-    marked = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")) \
+    tasks = max(2 * docs.sparkSession.sparkContext.defaultParallelism, (buckets // BUCKET_RATE) ** 2 // TASK_CHARS)
+    marked = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).coalesce(tasks) \
         .join(F.broadcast(trusted.withColumn("_good", F.lit(1))), "_id", "left")
     hashed = with_value(marked, "_hashes", word_hashes(words_of(F.col("_text"))))
     # Each word comes with the next one; the last has none.
@@ -85,10 +90,10 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int, id_col: st
     totals = counts.agg(F.sum("n").alias("all_n"), F.sum("g").alias("all_g"))
     share = F.col("n") / F.col("all_n")
     weighted = counts.join(F.broadcast(totals)).select(
-        "bucket", F.log((F.col("g") + buckets * share) / (F.col("all_g") + buckets) / share).alias("w"))
+        "bucket", F.round(WEIGHT_UNIT * F.log((F.col("g") + buckets * share) / (F.col("all_g") + buckets) / share)).cast("smallint").alias("w"))
     # One row per bucket meets in the last aggregate; missing buckets weigh nothing.
     every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket")).join(weighted, "bucket", "left")
-    return every.agg(F.transform(F.sort_array(F.collect_list(F.struct("bucket", F.coalesce("w", F.lit(0.0)).alias("w")))),
+    return every.agg(F.transform(F.sort_array(F.collect_list(F.struct("bucket", F.coalesce("w", F.lit(0).cast("smallint")).alias("w")))),
                                  lambda s: s["w"]).alias("weights"))
 
 
@@ -131,9 +136,9 @@ def _constant(row: DataFrame) -> Iterator[Column]:
 def _ratio(weights: Column, buckets: int) -> Column:
     """Mean weight of the n-grams in ``_hashes`` and ``_pairs``; zero without any."""
     def total(w: Column, hashes: str) -> Column:
-        return F.aggregate(hashes, F.lit(0.0), lambda s, h: s + F.get(w, _bucket(h, buckets)))
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda s, h: s + F.get(w, _bucket(h, buckets)))
     score = total(weights, "_hashes") + total(weights, "_pairs")
-    return F.when(F.size("_hashes") > 0, score / (2 * F.size("_hashes") - 1)).otherwise(0.0)
+    return F.when(F.size("_hashes") > 0, score / (WEIGHT_UNIT * (2 * F.size("_hashes") - 1))).otherwise(0.0)
 
 
 def _with_hashes(rows: DataFrame) -> DataFrame:

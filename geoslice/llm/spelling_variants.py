@@ -65,7 +65,9 @@ def one_edit_pairs(words: DataFrame) -> DataFrame:
     """All pairs ``a, b`` of the distinct, non-null ``word``s that differ by one inserted, deleted or replaced letter, both ways round."""
     named = words.select(F.xxhash64("word").alias("id"), "word")
     blocks = _blocks(named)
-    shared = blocks.groupBy("root").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("root")
+    # A trie is of use where a word walks in it and another word hangs.
+    shared = blocks.groupBy("root").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.max("own").alias("walked")) \
+        .where("low <> high and walked").select("root")
     blocks = save_and_reread(blocks.join(shared, "root"))
     step = blocks.select("root", "middle").where("middle <> ''").distinct() \
         .select("root", "middle", F.explode(F.sequence(F.lit(1), F.length("middle"))).alias("i"))

@@ -52,6 +52,17 @@ def test_no_short_text_is_missed(spark):
     assert [r for r in got if r.component_id != r.doc_id // 4 * 4] == []
 
 
+def test_copies_of_rows_without_an_id_and_of_repeated_ids(spark):
+    rows, want = [], []
+    for k in range(60):
+        text, other = _text(*range(100 * k, 100 * k + 60)), _text(*range(50000 + 100 * k, 50000 + 100 * k + 60))
+        # Each id comes with two texts, each of which has a near copy elsewhere, one of them without an id.
+        rows += [(1000 + k, text), (1000 + k, other), (k, text + " more"), (None, other + " more")]
+        want += [(1000 + k, k), (1000 + k, 1000 + k), (k, k), (-1, 1000 + k)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.component_id) for r in link_groups(docs).collect()) == sorted(want)
+
+
 def test_huge_sets_are_not_told_apart_by_full_classes(spark):
     full = spark.createDataFrame([(12_000_000, 12_000_000, [32767] * 256, [32767] * 256), (900, 900, [3] * 256, [1] * 256)],
                                  "na long, nb long, ca array<smallint>, cb array<smallint>")
