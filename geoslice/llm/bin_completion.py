@@ -3,7 +3,9 @@
 Only the numbers of pieces per length matter for the packing, and there are at
 most as many lengths as a sequence has tokens.  That small table is solved by
 bin completion: the longest piece left opens a sequence, the fillings around it
-are searched, and the best one is repeated as often as its pieces last.  Spark
+are searched, and the best one is repeated as often as its pieces last.  That is
+the incumbent.  Where it needs more sequences than the tokens alone, its last sequences are packed anew by branch and bound:
+all undominated fillings are tried in turn, as long as what they waste leaves a chance to save a sequence.  Spark
 tokenizes the texts, numbers the pieces of each length and looks up their places.
 """
 
@@ -12,6 +14,7 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,8 +26,29 @@ from geoslice.operators.common import cut_lineage
 from geoslice.session import checkpoint_dir
 
 CAPACITY = 2048
-# Partial fillings examined per sequence pattern before the best one so far is taken.
-MAX_FILLINGS = 20_000
+# Partial fillings examined one by one; where that doesn't settle the best, a table of all sums does.
+LISTED_FILLINGS = 20_000
+# The last sequences of the incumbent that are packed anew together, and the steps after which the incumbent stays.
+TAIL = 30
+STEPS = 200_000
+
+
+def _fullest(gap: int, counts: dict[int, int]) -> list[int]:
+    """Lengths that leave the least of ``gap`` unused, from the set of all sums that can be reached, one bit each."""
+    sizes, reached, fits = [s for s in counts if s <= gap and counts[s]], [1], (1 << gap + 1) - 1
+    for size in sizes:
+        sums, left, times = reached[-1], min(counts[size], gap // size), 1
+        while left:
+            times = min(times, left)
+            sums |= sums << size * times & fits
+            left, times = left - times, 2 * times
+        reached.append(sums)
+    total, chosen = reached[-1].bit_length() - 1, []
+    for size, before in zip(sizes[::-1], reached[-2::-1]):
+        while not before >> total & 1:
+            total -= size
+            chosen.append(size)
+    return chosen
 
 
 def _best_filling(gap: int, lengths: list[int], counts: dict[int, int]) -> list[int]:
@@ -42,8 +66,8 @@ def _best_filling(gap: int, lengths: list[int], counts: dict[int, int]) -> list[
         seen += 1
         if left < least:
             best, least = list(chosen), left
-        if seen > MAX_FILLINGS:
-            break
+        if seen > LISTED_FILLINGS:
+            return _fullest(gap, counts)
         if left <= longest and counts.get(left, 0) > chosen.count(left):
             return [*chosen, left]
         at = bisect_right(lengths, min(left, longest)) - 1
@@ -58,8 +82,8 @@ def _best_filling(gap: int, lengths: list[int], counts: dict[int, int]) -> list[
     return best
 
 
-def complete_bins(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[dict[int, int], int]]:
-    """Patterns ``({length: pieces per sequence}, sequences)`` that use every piece once."""
+def _incumbent(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[dict[int, int], int]]:
+    """Patterns that use every piece once, each with the best filling around the longest piece left."""
     counts = {size: n for size, n in counts.items() if n}
     lengths, patterns = sorted(counts), []
     while lengths:
@@ -78,12 +102,75 @@ def complete_bins(counts: dict[int, int], capacity: int = CAPACITY) -> list[tupl
     return patterns
 
 
+def _fillings(gap: int, sizes: list[int], counts: dict[int, int], waste: int, start: int = 0) -> Iterator[tuple[int, ...]]:
+    """All fillings of ``gap`` that no further piece fits into and that leave ``waste`` at most, longest pieces first.
+
+    While one is given out, ``counts`` lacks its pieces.  ``sizes`` are descending.
+    """
+    for i in range(start, len(sizes)):
+        size = sizes[i]
+        if size <= gap and counts[size]:
+            counts[size] -= 1
+            for rest in _fillings(gap - size, sizes, counts, waste, i):
+                yield size, *rest
+            counts[size] += 1
+    if gap <= waste and not any(counts[s] and s <= gap for s in sizes):
+        yield ()
+
+
+def _pack_within(bins: int, counts: dict[int, int], capacity: int) -> list[tuple[int, ...]] | None:
+    """Fillings of at most ``bins`` sequences with all pieces, or None if there are none or they aren't found in time."""
+    sizes, failed, steps = sorted(counts, reverse=True), {}, 0
+
+    def search(waste: int) -> list[tuple[int, ...]] | None:
+        nonlocal steps
+        longest = next((s for s in sizes if counts[s]), None)
+        if longest is None:
+            return []
+        state = tuple(counts.values())
+        if failed.get(state, -1) >= waste or steps > STEPS:
+            return None
+        counts[longest] -= 1
+        for rest in _fillings(capacity - longest, sizes, counts, waste):
+            steps += 1
+            if (found := search(waste - capacity + longest + sum(rest))) is not None:
+                return [(longest, *rest), *found]
+            if steps > STEPS:
+                return None
+        counts[longest] += 1
+        failed[state] = waste
+        return None
+    return search(bins * capacity - sum(s * n for s, n in counts.items()))
+
+
+def complete_bins(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[dict[int, int], int]]:
+    """Patterns ``({length: pieces per sequence}, sequences)`` that use every piece once, in few sequences."""
+    patterns = _incumbent(counts, capacity)
+    if sum(times for _, times in patterns) <= -(-sum(s * n for s, n in counts.items()) // capacity):
+        return patterns
+    tail: list[dict[int, int]] = []
+    while patterns and len(tail) < TAIL:
+        pattern, times = patterns.pop()
+        taken = min(times, TAIL - len(tail))
+        tail += [pattern] * taken
+        if times > taken:
+            patterns.append((pattern, times - taken))
+    while True:
+        pieces = Counter()
+        for pattern in tail:
+            pieces.update(pattern)
+        found = _pack_within(len(tail) - 1, dict(pieces), capacity)
+        if found is None:
+            return patterns + [(pattern, 1) for pattern in tail]
+        tail = [dict(Counter(filling)) for filling in found]
+
+
 def _pieces(tokenizer: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokenizer(tokenizer)
         for batch in batches:
             rows: list[list] = [[], [], [], [], []]
-            for i, ids in enumerate(encoder.encode_all(text.as_py() or "" for text in batch.column(1))):
+            for i, ids in enumerate(encoder.encode_all(batch.column(1))):
                 ids += b"\0\0\0\0"
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]

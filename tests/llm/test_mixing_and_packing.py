@@ -3,13 +3,14 @@
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from geoslice.llm.bin_completion import complete_bins, pack_documents
+from geoslice.llm.bin_completion import _fullest, complete_bins, pack_documents
 from geoslice.llm.cube_mixing import mix_sources, source_targets
-from geoslice.llm import token_ids
+from geoslice.llm import shingles, token_ids
 from geoslice.llm.token_ids import WordTokenizer
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -51,21 +52,62 @@ def test_every_piece_is_used_and_sequences_are_full():
     assert complete_bins({}, 10) == []
 
 
+def _fewest(pieces, capacity):
+    """The least number of sequences, from the fewest and then emptiest last one for every subset."""
+    best = [(1, 0)] + [(len(pieces) + 1, 0)] * ((1 << len(pieces)) - 1)
+    for chosen in range(1 << len(pieces)):
+        bins, used = best[chosen]
+        for i, size in enumerate(pieces):
+            if not chosen >> i & 1:
+                after = (bins, used + size) if used + size <= capacity else (bins + 1, size)
+                best[chosen | 1 << i] = min(best[chosen | 1 << i], after)
+    return best[-1][0]
+
+
+def test_small_packings_are_the_best_there_are():
+    draw = random.Random(8)
+    cases = [([3, 5, 8, 10, 10, 10, 16, 16, 19, 19], 30)]
+    for _ in range(600):
+        capacity = draw.randint(10, 60)
+        cases.append(([draw.randint(1, capacity) for _ in range(draw.randint(1, 10))], capacity))
+    for pieces, capacity in cases:
+        patterns = complete_bins(dict(Counter(pieces)), capacity)
+        used = Counter()
+        for pattern, times in patterns:
+            assert sum(s * n for s, n in pattern.items()) <= capacity
+            used.update({s: n * times for s, n in pattern.items()})
+        assert used == Counter(pieces)
+        assert sum(times for _, times in patterns) == _fewest(pieces, capacity), (pieces, capacity)
+
+
+def test_the_table_of_sums_fills_best():
+    draw = random.Random(9)
+    for _ in range(200):
+        counts, gap = {draw.randint(2, 40): draw.randint(0, 4) for _ in range(5)}, draw.randint(1, 100)
+        chosen = _fullest(gap, counts)
+        assert not Counter(chosen) - Counter(counts)
+        sums = {0}
+        for size, n in counts.items():
+            sums |= {s + size * k for s in sums for k in range(n + 1)}
+        assert sum(chosen) == max(s for s in sums if s <= gap)
+
+
 @needs_vocabulary
 def test_word_store_gives_the_tokenizers_ids():
     words = WordTokenizer(VOCABULARY)
     texts = ["", " ", "It's THE. É,É.. a|b | c.", "x<|endoftext|>y", "İx ΑΣ, Σ. ,. .", "a\u3000b\u00a0c 12,5", "e\u0301 \u0301 x",
              "ab\u001ccd", "\u001d", "A\u001e. b\u001f c\u0085d"] * 2
-    assert list(words.encode_all(texts)) == [words._ids(text).tobytes() for text in texts]
+    assert list(words.encode_all(pa.array(texts))) == [words._ids(text).tobytes() for text in texts]
 
 
 @needs_vocabulary
 def test_word_store_outlives_its_size(monkeypatch):
-    monkeypatch.setattr(token_ids, "MAX_WORDS", 5)
-    monkeypatch.setattr(token_ids, "BLOCK_CHARS", 20)
+    for name in ("MAX_IDS", "MAX_STEMS", "SLOTS"):
+        monkeypatch.setattr(token_ids, name, 4)
+    monkeypatch.setattr(shingles.blocks, "__defaults__", (20,))
     words = WordTokenizer(VOCABULARY)
     texts = [" ".join(random.Random(k).choices("one two three four five six seven eight nine ten, eleven. Twelve".split(), k=9)) for k in range(40)]
-    assert list(words.encode_all(texts)) == [words._ids(text).tobytes() for text in texts]
+    assert list(words.encode_all(pa.array(texts))) == [words._ids(text).tobytes() for text in texts]
 
 
 @needs_vocabulary
