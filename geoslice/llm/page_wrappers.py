@@ -1,11 +1,12 @@
 """Main text of web pages by wrappers inferred per host.
 
 Pages of one host come from one template.  A wrapper is a union-free regular
-expression over a page's tags and text slots: a sequence of items that may be
-optional or repeated.  It starts as one page and is aligned with further pages
-of the host; where they differ, the odd items become optional, runs of equal
-items become one repeated item, and texts become slots.  The slots then tell the
-article from menus, notices and other furniture for all pages of the host.
+expression over a page's tags and texts: a sequence of items that are fixed texts or text slots and
+may be optional or repeated.  A place where most texts are the same on half of a host's pages holds fixed texts; where
+texts differ there is a slot.  Each page is then such a sequence itself, and the different ones of a host are aligned
+with each other, in groups whose results are aligned again: what only one has becomes optional, and runs of equal slots become
+one repeated slot.  Matched against the wrapper of its host, a page's fixed texts are
+furniture and its slots the article, unless their element is a menu, a notice or the like.
 """
 
 from __future__ import annotations
@@ -13,19 +14,23 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoslice.llm.id_filter import rows_among
 from geoslice.operators.common import save_and_reread
 
-# Pages per host, at most, from which its wrapper is inferred; the ones with the smallest hashes.
-SAMPLE_PAGES = 12
+# A fixed text stands on this many different pages of a host at least, and on half of all.
+FIXED_PAGES = 3
+# A place of the template is fixed if such texts make up this share of all texts there.
+FIXED_SHARE = 0.9
+# Sequences that one task aligns at a time, on average.
+ALIGNED = 16
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|select|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-z][a-z0-9:-]*)([^>]*)>|<[!?][^>]*>""", re.I | re.S)
@@ -38,19 +43,19 @@ CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dd", "dt", "p"}, "dd": {"dd", "
           "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 BLOCKS_END_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre "
                          "section table ul".split())
-# Containers of furniture: by element, and by words in their class, id or role.
+# Containers of furniture: by element, and by words in their class, id or role.  The names of a whole page or article tell what it has, not what it is.
+WHOLE = frozenset("html body main article".split())
 FURNITURE = frozenset("head nav header footer aside form button dialog menu".split())
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookie\w*|consent|notice|alert|popup|modal|newsletter|subscribe|"
     r"nav\w*|menu|breadcrumb\w*|sidebar|side|widget\w*|related|recommend\w*|share|sharing|social|comment\w*|replies|discussion|disqus|"
     r"header|footer|masthead|copyright|login|search|pagination|pager)(?:$|[\s_-])", re.I)
-ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|post|entry|story|content|main|body|text)(?:$|[\s_-])", re.I)
 
 
 def _label(tag: str, attributes: str) -> str:
-    """Element and its names without digits, which differ from page to page."""
+    """Element and its names; numbers of three or more digits, which differ from page to page, are left out."""
     names = " ".join(filter(None, (a or b or c for a, b, c in NAMED.findall(attributes)))) if "=" in attributes else ""
-    return f"{tag}.{re.sub('[0-9]+', '', names).strip().lower()}" if names else tag
+    return f"{tag}.{re.sub('[0-9]{3,}', '', names).strip().lower()}" if names else tag
 
 
 def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
@@ -89,42 +94,47 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         yield tuple(path), text
 
 
-Item = tuple[str, bool, bool]  # path of a text slot, optional, repeated
+# Place of a text, the hash of a fixed text or None for a slot, optional, repeated.
+Item = tuple[str, int | None, bool, bool]
 
 
-def page_items(page: str) -> list[Item]:
-    """A page as a wrapper of its own: its text slots, with runs of equal ones folded into a repeated one."""
+def text_hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
+
+
+def page_items(blocks: Iterable[tuple[str, int]], fixed: set[tuple[str, int]]) -> list[Item]:
+    """A page, as places and hashes of its texts, as a wrapper of its own: runs of equal slots are folded into a repeated one."""
     items: list[Item] = []
-    for path, _ in text_blocks(page):
-        slot = "/".join(path)
+    for place, text in blocks:
+        item = (place, text if (place, text) in fixed else None)
         # A run may have a period of up to three slots, as the name, price and note of each list entry.
         for period in (1, 2, 3):
-            tail = [i[0] for i in items[-period:]]
-            if len(items) >= 2 * period - 1 and tail[0] == slot and (
-                    period == 1 or [i[0] for i in items[-2 * period + 1:-period]] == tail[1:]):
+            tail = [i[:2] for i in items[-period:]]
+            if item[1] is None and len(items) >= 2 * period - 1 and tail[0] == item and (
+                    period == 1 or [i[:2] for i in items[-2 * period + 1:-period]] == tail[1:]):
                 if period > 1:
                     del items[-period + 1:]
-                items[-period:] = [(s, o, True) for s, o, _ in items[-period:]]
+                items[-period:] = [(*i[:3], True) for i in items[-period:]]
                 break
         else:
-            items.append((slot, False, False))
+            items.append((*item, False, False))
     return items
 
 
 def align(wrapper: list[Item], page: list[Item]) -> list[Item]:
     """The smallest union-free wrapper around both: what only one of them has becomes optional."""
     merged: list[Item] = []
-    matcher = SequenceMatcher(None, [i[0] for i in wrapper], [i[0] for i in page], autojunk=False)
+    matcher = SequenceMatcher(None, [i[:2] for i in wrapper], [i[:2] for i in page], autojunk=False)
     for kind, a, b, c, d in matcher.get_opcodes():
         if kind == "equal":
-            merged += [(s, o or p, r or q) for (s, o, r), (_, p, q) in zip(wrapper[a:b], page[c:d])]
+            merged += [(*x[:2], x[2] or y[2], x[3] or y[3]) for x, y in zip(wrapper[a:b], page[c:d])]
         else:
-            merged += [(s, True, r) for s, _, r in wrapper[a:b]] + [(s, True, r) for s, _, r in page[c:d]]
+            merged += [(*x[:2], True, x[3]) for x in wrapper[a:b] + page[c:d]]
     # An optional item next to its like is a repetition.
     folded: list[Item] = []
     for item in merged:
-        if folded and folded[-1][0] == item[0]:
-            folded[-1] = (item[0], folded[-1][1] and item[1], True)
+        if folded and folded[-1][:2] == item[:2]:
+            folded[-1] = (*item[:2], folded[-1][2] and item[2], True)
         else:
             folded.append(item)
     return folded
@@ -132,62 +142,60 @@ def align(wrapper: list[Item], page: list[Item]) -> list[Item]:
 
 def _is_furniture(label: str) -> bool:
     tag, _, names = label.partition(".")
-    return tag in FURNITURE or bool(names and FURNITURE_NAMES.search(names))
+    return tag in FURNITURE or tag not in WHOLE and bool(names and FURNITURE_NAMES.search(names))
 
 
-def infer_wrapper(pages: list[str]) -> dict:
-    """The wrapper of similar ``pages`` and ``root``, the element that holds their articles.
+def main_text(page: str | None, fixed: set[tuple[str, int]] = frozenset()) -> str:
+    """Text of the article: blocks outside furniture that fill a slot of the wrapper, joined by spaces."""
+    return " ".join(text for path, text in text_blocks(page or "")
+                    if not any(map(_is_furniture, path)) and ("/".join(path), text_hash(text)) not in fixed)
 
-    The root is the deepest element around most of the text outside furniture;
-    elements named as articles win over equals.
-    """
-    wrapper: list[Item] = []
-    weight: dict[str, int] = {}
-    for page in pages:
-        items = page_items(page)
-        wrapper = align(wrapper, items) if wrapper else items
-        for path, text in text_blocks(page):
-            if not any(map(_is_furniture, path)):
-                for depth in range(len(path) + 1):
-                    at = "/".join(path[:depth])
-                    weight[at] = weight.get(at, 0) + len(text)
-    root, whole = "", weight.get("", 0)
-    for at in sorted(weight, key=lambda p: (p.count("/"), p)):
-        tag, _, names = at.rpartition("/")[2].partition(".")
-        named = tag in ("article", "main") or bool(ARTICLE_NAMES.search(names))
-        inside = at.startswith(root + "/") or not root
-        if at and inside and tag not in CLOSES and tag not in ("h1", "h2", "h3", "blockquote", "ul", "ol", "table", "pre") \
-                and weight[at] >= (0.5 if named else 0.95) * whole:
-            root = at
-    return {"root": root, "items": wrapper}
-
-
-def main_text(page: str | None, root: str) -> str:
-    """Text of the article: blocks under ``root`` outside furniture, joined by spaces.
-
-    A page without that element is read whole.
-    """
-    blocks = [(path, text) for path, text in text_blocks(page or "") if not any(map(_is_furniture, path))]
-    start = tuple(root.split("/")) if root else ()
-    inside = [text for path, text in blocks if path[:len(start)] == start]
-    return " ".join(inside or [text for _, text in blocks])
+
+def _page_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place and hash of each text of each page."""
+    kind = pa.list_(pa.struct([("place", pa.string()), ("text", pa.int64())]))
+    for batch in batches:
+        blocks = [[{"place": "/".join(path), "text": text_hash(text)} for path, text in text_blocks(page or "")] for page in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(blocks, kind)], ["host", "blocks"])
 
 
-def host_wrappers(pages: DataFrame, host_col: str, html_col: str = "html", sample: int = SAMPLE_PAGES) -> DataFrame:
-    """``host, root, wrapper`` (JSON) per host, from at most ``sample`` pages each.
+def host_wrappers(pages: DataFrame, host_col: str, html_col: str = "html") -> DataFrame:
+    """``host, fixed, wrapper`` per host, from all its pages; ``wrapper`` is JSON, ``fixed`` the places and hashes of its fixed texts.
 
-    The pages are picked while they are aggregated, so a host with a third of
-    all pages costs its reducer no more than any other.
+    Repeated pages count once.  Nothing of a host meets in one place but its distinct
+    sequences, a few at a time, and its fixed texts, which are fewer than two pages hold.
     """
-    picked = pages.where(F.col(html_col).isNotNull()).select(F.col(host_col).alias("host"), F.col(html_col).alias("html")) \
-        .withColumn("h", F.xxhash64("html")).withColumn("slot", F.pmod(F.shiftright("h", 8), F.lit(sample)))
-    chosen = picked.groupBy("host", "slot").agg(F.min("h").alias("h"))
-    found = rows_among(picked, chosen.select("h").distinct(), "h").join(chosen, ["host", "slot", "h"]).dropDuplicates(["host", "slot"])
+    read = pages.where(F.col(host_col).isNotNull()).select(F.col(host_col).alias("host"), F.coalesce(html_col, F.lit("")).alias("html"))
+    blocks = save_and_reread(read.mapInArrow(_page_blocks, "host string, blocks array<struct<place: string, text: long>>").distinct())
+    sizes = blocks.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    counted = blocks.select("host", F.inline(F.array_distinct("blocks"))).groupBy("host", "place", "text").agg(F.count(F.lit(1)).alias("n")).join(sizes, "host")
+    often = F.when((F.col("n") >= FIXED_PAGES) & (2 * F.col("n") >= F.col("pages")), F.col("n"))
+    # Where other texts come as well, as in paragraphs, a frequent one is part of the article.
+    places = counted.groupBy("host", "place").agg(F.sum("n").alias("all"), F.sum(often).alias("often"), F.collect_set(F.when(often.isNotNull(), F.col("text"))).alias("texts")) \
+        .where(F.col("often") >= FIXED_SHARE * F.col("all")).select("host", "place", F.explode("texts").alias("text"))
+    fixed = save_and_reread(sizes.select("host").join(
+        places.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("fixed")), "host", "left"))
 
-    def infer(rows: pd.DataFrame) -> pd.DataFrame:
-        made = infer_wrapper(rows.sort_values("slot")["html"].tolist())
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "root": [made["root"]], "wrapper": [json.dumps(made["items"])]})
-    return found.select("host", "html", "slot").groupBy("host").applyInPandas(infer, "host string, root string, wrapper string")
+    @F.pandas_udf("string")
+    def sequence(page: pd.Series, known: pd.Series) -> pd.Series:
+        pairs = lambda rows: [(r["place"], r["text"]) for r in rows] if rows is not None else []
+        return pd.Series([json.dumps(page_items(pairs(p), set(pairs(k)))) for p, k in zip(page, known)], dtype=object)
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        wrapper: list[Item] = []
+        for text in sorted(rows["wrapper"]):
+            items = [tuple(i) for i in json.loads(text)]
+            wrapper = align(wrapper, items) if wrapper else items
+        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [json.dumps(wrapper)]})
+    wrappers = save_and_reread(blocks.join(fixed, "host").select("host", sequence("blocks", "fixed").alias("wrapper")).distinct())
+    while True:
+        counted = wrappers.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+        if not counted.where("n > 1").limit(1).count():
+            break
+        group = F.pmod(F.xxhash64("wrapper"), F.ceil(F.col("n") / ALIGNED))
+        wrappers = save_and_reread(wrappers.join(counted, "host").withColumn("group", group).groupBy("host", "group")
+                                   .applyInPandas(merge, "host string, wrapper string").distinct())
+    return fixed.join(wrappers, "host")
 
 
 def extract_main_text(pages: DataFrame, host: Column, keep: list[str], html_col: str = "html") -> DataFrame:
@@ -195,12 +203,14 @@ def extract_main_text(pages: DataFrame, host: Column, keep: list[str], html_col:
 
     Left out are menus, headers, footers, sidebars, notices, adverts, forms,
     scripts, styles, markup and comments.  Null and empty pages, and pages that
-    are all furniture, give an empty text; repeated rows are treated alike.
+    are all furniture, give an empty text; repeated rows are treated alike.  Pages without a host have no wrapper.
     """
     rows = pages.select(*keep, host.alias("_host"), F.col(html_col).alias("_html"))
-    roots = save_and_reread(host_wrappers(rows, "_host", "_html")).select("host", "root")
+    wrappers = save_and_reread(host_wrappers(rows, "_host", "_html").select("host", F.filter(
+        F.from_json("wrapper", "array<array<string>>"), lambda i: F.get(i, 1).isNotNull()).alias("fixed")))
 
     @F.pandas_udf("string")
-    def article(html_text: pd.Series, root: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, r or "") for h, r in zip(html_text, root)], dtype=object)
-    return rows.join(roots, F.col("_host") == F.col("host"), "left").select(*keep, article("_html", "root").alias("text"))
+    def article(html_text: pd.Series, fixed: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h, {(i[0], int(i[1])) for i in f} if f is not None else frozenset())
+                          for h, f in zip(html_text, fixed)], dtype=object)
+    return rows.join(wrappers, F.col("_host") == F.col("host"), "left").select(*keep, article("_html", "fixed").alias("text"))
