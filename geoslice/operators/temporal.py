@@ -109,7 +109,7 @@ def slice_members(regions: DataFrame, end_mode: str = "inclusive",
                          "s.slice_start", "s.slice_end", F.col("r.region_id").alias("region_id"))
 
 
-def _sliced_projection(joined: DataFrame, carry: tuple[str, ...] = ()) -> list:
+def _sliced_projection(carry: tuple[str, ...] = ()) -> list:
     """Sliced row columns: slice years replace the version's, level becomes an integer string.
 
     ``carry`` names extra source columns (e.g. geometry checked once per
@@ -136,22 +136,22 @@ def weighted_sliced_regions(regions: DataFrame, slices: DataFrame | None = None,
 
     With k versions of an id covering a slice (inclusive end, open end 10000),
     each version whose attributes qualify (open end 9999) appears k times.  The
-    repeat count k is a per-(group, id, slice) count that is aggregated
-    map-side before its shuffle; the wide rows meet it in one equi join on
-    (group, id, slice), which AQE splits when one key is hot.  Consumers that
+    repeat count k is aggregated on ids and years alone.  Each source row then meets the few
+    slices of its id once, and is copied to them last, so its geometry is never shuffled
+    more than once.  Consumers that
     only count rows sum ``copies`` instead of materialising the repeats.
     """
     if slices is None:
         slices = group_slices(regions)
     rows = regions.where(F.col("region_id").isNotNull())
-    covered = _covering(rows, slices, "inclusive")
-    member = covered.select(*_sliced_projection(covered, carry),
-                            (F.coalesce(F.col("r.year_end"), F.lit(ATTRIBUTE_OPEN_END))
-                             >= F.col("s.slice_end")).alias("_attr"))
-    keys = ["region_id", *GROUP_KEYS, "year_start"]
-    versions = member.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
-    attrs = member.where("_attr").drop("_attr")
-    return attrs.join(versions, keys, "inner").select(*SLICED_COLUMNS, *carry, "copies")
+    keys = ["region_id", *GROUP_KEYS]
+    covered = _covering(rows.select(*keys, "year_start", "year_end"), slices, "inclusive")
+    counted = covered.groupBy(*[F.col(f"r.{k}") for k in keys], "slice_start", "slice_end").agg(F.count(F.lit(1)).alias("copies"))
+    of_id = counted.groupBy(*keys).agg(F.collect_list(F.struct("slice_start", "slice_end", "copies")).alias("slices"))
+    own = F.filter("slices", lambda s: (F.coalesce("year_start", F.lit(OPEN_START)) <= s["slice_start"])
+                   & (F.coalesce("year_end", F.lit(ATTRIBUTE_OPEN_END)) >= s["slice_end"]))
+    copied = rows.join(of_id, keys).select(F.struct(*rows.columns).alias("r"), F.explode(own).alias("s"))
+    return copied.select(*_sliced_projection(carry), "s.copies")
 
 
 def sliced_regions(regions: DataFrame, end_mode: str = "inclusive", dedupe: bool = False,
@@ -174,7 +174,7 @@ def sliced_regions(regions: DataFrame, end_mode: str = "inclusive", dedupe: bool
         slices = group_slices(regions)
     rows = regions.where(F.col("region_id").isNotNull())
     covered = _covering(rows, slices, end_mode)
-    return covered.select(*_sliced_projection(covered, carry))
+    return covered.select(*_sliced_projection(carry))
 
 
 def select_layer(sliced: DataFrame, country: str, slug: str, year_start: int,
