@@ -8,6 +8,7 @@ Parquet in the shared checkpoint folder and read again as the next stage's
 from __future__ import annotations
 
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,30 +23,44 @@ from geoslice.operators.common import cut_lineage
 from geoslice.session import checkpoint_dir
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, and the name of that column.
+
+    Ids may be null or repeated; the numbers follow the files that a stage reads, and so are the same each time.
+    """
+    name = next(n for n in ("row", *(f"row{i}" for i in count())) if n not in docs.columns)
+    return docs.withColumn(name, F.monotonically_increasing_id()), name
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
+    """Documents that the quality rules keep; null and empty texts go, repeated rows stay or go together."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    judged = judge_quality(docs, trusted_ids(labels), held_out=held_out_labels(labels))
-    return judged.where("kept").select(*docs.columns)
+    # Other columns stand aside under neutral names, since the verdict adds some of its own.
+    aside = {c: f"column{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    judged = judge_quality(docs.withColumnsRenamed(aside), trusted_ids(labels), held_out=held_out_labels(labels))
+    return judged.where("kept").select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    groups = link_groups(docs)
-    extra = cut_lineage(groups.where("doc_id <> component_id").select("doc_id").distinct())
-    return rows_except(docs, extra, "doc_id")
+    """The first document of each group of near duplicates, repeated rows included.
+
+    Each row counts by its own text, whatever its id; null and empty texts are no duplicates of each other.
+    """
+    rows, number = _numbered(docs)
+    extra = cut_lineage(link_groups(rows, id_col=number).where(F.col(number) != F.col("component_id")).select(number))
+    return rows_except(rows, extra, number).select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a mark in place of each secret."""
+    """All documents, with a mark in place of each secret; a null text stays null."""
     return without_secrets(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.expr("array_repeat(1, cast(_copies as int))"))) \
-        .select(*docs.columns)
+    """Each document as often as the mix takes it; repeated rows are drawn one by one, and texts without words are left out."""
+    rows, number = _numbered(docs)
+    taken = mix_sources(rows, id_col=number).where("copies > 0").select(number, F.explode(F.expr("array_repeat(1, cast(copies as int))")))
+    return rows.join(taken.select(number), number).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
