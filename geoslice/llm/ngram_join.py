@@ -31,8 +31,10 @@ from geoslice.operators.components import connected_components
 from geoslice.session import checkpoint_dir
 
 # Cells by which shingles are ordered: one for this many bytes of text, within bounds of 1 to 64 MB.
-BYTES_PER_CELL = 64
+BYTES_PER_CELL = 256
 CELL_BITS = (20, 26)
+# Text counted by one task at least, unless cores would idle: each task sends a count for almost every cell.
+TASK_BYTES = 1 << 28
 # Cells travel in ranges of this many.
 RANGE_BITS = 16
 # Classes by which the suffix filter bounds the overlap of two sets.
@@ -108,7 +110,8 @@ def shingle_levels(docs: DataFrame, words: int) -> np.ndarray:
     """A level for each cell that rises with the number of shingles in it, over the whole column ``text``; 64 MB at most."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(max(int(size // BYTES_PER_CELL).bit_length(), CELL_BITS[0]), CELL_BITS[1])
-    counted = docs.select("text").mapInArrow(_count_cells(words, 1 << bits), "part int, counts binary")
+    tasks = max(2 * docs.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
+    counted = docs.select("text").coalesce(tasks).mapInArrow(_count_cells(words, 1 << bits), "part int, counts binary")
     added = counted.repartition("part").sortWithinPartitions("part").mapInArrow(_add_cells, "part int, levels binary")
     levels = np.zeros((1 << bits - RANGE_BITS, 1 << RANGE_BITS), np.uint8)
     for row in added.collect():
