@@ -8,7 +8,6 @@ Parquet in the shared checkpoint folder and read again as the next stage's
 from __future__ import annotations
 
 import uuid
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
 
     Ids may be null or repeated; the numbers follow the files that a stage reads, and so are the same each time.
     """
-    name = next(n for n in ("row", *(f"row{i}" for i in count())) if n not in docs.columns)
+    name = f"row_{uuid.uuid4().hex}"
     return docs.withColumn(name, F.monotonically_increasing_id()), name
 
 
