@@ -23,7 +23,8 @@ _CONTEXT = re.compile(r"""(?ai:pass(?:word|wd|phrase|code)|\bpwd|\bpin|secret|to
                       r"""(?:\x20{0,3}(?:[:=]>?|\bis\b)\x20{0,3}|\x20)["'(]?([^\s"'<>(),;]))""", re.A)
 _VALUE = re.compile(r"""[^\s"'<>(),;]+""", re.A)
 # The words in a value of letters only, as in 'JavaScript' or 'HTMLPage'.
-_WORDS = re.compile(r"[A-Z]+(?![^A-Z])|[A-Z]?[^A-Z]+")
+_WORDS = re.compile(r"[A-Z]+(?![^A-Z/'\u2019-])|[A-Z]?[^A-Z/'\u2019-]+")
+_JOINTS = re.compile("[-/'\u2019]")
 # Guesses, as powers of ten, for a word of any language and for a letter.
 _WORD_COST, _LETTER_COST = 4.0, 1.4
 _CUES = ("passw", "passp", "passc", "pwd", "pin", "secret", "token", "api", "credential", "bearer")
@@ -32,7 +33,8 @@ _CUES = ("passw", "passp", "passc", "pwd", "pin", "secret", "token", "api", "cre
 def _value_cost(value: str) -> float:
     """Guesses for a value in running text, where letters of one case are most likely a word."""
     plain, cost = value.strip(".:!?"), guess_cost(value)
-    if plain.isalpha():
+    # So are those between hyphens and the like, as in 'well-known'; it takes three to make a passphrase.
+    if all(part.isalpha() for part in _JOINTS.split(plain)):
         return min(cost, sum(min(_WORD_COST, _LETTER_COST * len(word)) for word in _WORDS.findall(plain)))
     return cost
 

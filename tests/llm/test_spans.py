@@ -61,6 +61,12 @@ def test_secrets_of_letters_only():
     assert values("a token is information, a secret JavaScript API Documentation, bearer TOKENIZATION") == []
 
 
+def test_joined_words_are_no_secret_but_passphrases_are():
+    values = lambda text: [text[a:b] for k, a, b in secret_spans(text) if k == "guess"]
+    assert values("Password reset-instructions. A secret well-known to the Secret Service/Treasury, token API-KEY") == []
+    assert values("passphrase correct-horse-battery-staple, token is qZkWmXvR-tYpLsDfG") == ["correct-horse-battery-staple", "qZkWmXvR-tYpLsDfG"]
+
+
 def test_secrets_of_rows(spark):
     docs = spark.createDataFrame([(1, None, 5), (2, "", 6), (3, "key AKIA" + "Z" * 16 + " end", 7)], "doc_id long, text string, spans int")
     assert [len(r.spans) for r in find_secrets(docs, ["doc_id"]).orderBy("doc_id").collect()] == [0, 0, 1]
