@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoslice.llm.id_filter import rows_among
-from geoslice.llm.words import A_WORD, paired_hashes, with_value, word_hashes, words_of
+from geoslice.llm.words import A_WORD, paired_hashes, word_hashes, words_of
+from geoslice.operators.common import with_value
 
 # Buckets per square root of the corpus's characters: distinct n-grams grow more slowly than the text.
 BUCKET_RATE = 20
