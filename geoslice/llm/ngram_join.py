@@ -206,7 +206,8 @@ def link_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     levels = spark.sparkContext.broadcast(shingle_levels(docs, words))
     postings = docs.select("text").mapInArrow(_postings(words, percent, levels), "token long, key long, i int")
     frequent = postings.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where("df > 1").select("token")
-    members = cut_lineage(postings.join(frequent, "token").join(nodes.select("key", "n"), "key").distinct())
+    # Copies of a text fall together before rows meet by text.
+    members = cut_lineage(postings.join(frequent, "token").distinct().join(nodes.select("key", "n"), "key"))
 
     def checked(pairs: DataFrame) -> DataFrame:
         """Links among candidate pairs ``a, b`` of node keys: suffix filter, then the texts, once per pair."""
