@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoslice.functions.digests import bag_digest, json_digest
-from geoslice.operators.common import cut_lineage
+from geoslice.operators.common import cut_lineage, with_value
 from geoslice.operators.features import COLLECTION_FOOTER, COLLECTION_HEADER
 from geoslice.operators.files import parse_layer_file_names
 from geoslice.sinks.files import write_text_files
@@ -20,8 +20,10 @@ def _stored_layers(files: DataFrame) -> DataFrame:
     parsed = parse_collections(files.select("path", "content").join(names, "path"), raw=True) \
         .select("folder", F.expr("substring(path, length(folder) + 2)").alias("path"),
                 F.when(F.col("parsed.type") == "FeatureCollection", F.col("parsed.features")).alias("features"))
+    # Kept as a value, so that no feature's row carries the file's whole list to answer this later.
+    readable = with_value(parsed, "readable", F.col("features").isNotNull())
     # A file without features keeps a row whose digest counts nothing.
-    items = parsed.select("folder", "path", F.col("features").isNotNull().alias("readable"), F.posexplode_outer("features").alias("at", "item"))
+    items = readable.select("folder", "path", "readable", F.posexplode_outer("features").alias("at", "item"))
     digests = items.withColumn("d", F.when(F.col("at").isNotNull(), json_digest("item")))
     return digests.groupBy("folder", "path", "readable").agg(bag_digest("d").alias("bag")) \
         .select("folder", "path", F.when(F.col("readable"), F.col("bag")).alias("stored"), F.lit(True).alias("is_stored"))
