@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -254,3 +255,33 @@ def test_results_do_not_depend_on_partitioning(spark, partitions):
     base = sorted(tuple(r) for r in cat.region_catalog(regions(spark, rows)).collect())
     assert got == base
     assert F is not None
+
+
+def test_geometry_is_checked_in_one_place_of_the_plan(spark):
+    """Slices and repeats are counted without reading in geometry."""
+    df = regions(spark, [{"region_id": "AA-1", "country": "AA", "node_type_slug": "farm", "year_start": 2000, "year_end": 2010, "geometry": POINT}])
+    for prepare in (feat.with_checked_geometry, feat.with_geometry_counts):
+        sliced = tmp.sliced_regions(df, prepare=prepare)
+        plan = sliced._jdf.queryExecution().optimizedPlan().toString()
+        assert len(re.findall(r"\[_g#\d+\]", plan)) == 1
+        assert sliced.count() == 1
+
+
+def test_a_collection_is_built_without_a_list_of_its_features(spark):
+    rows = spark.createDataFrame([("a", "2", "{}"), ("a", "1", "[]"), ("c", "1", "{}")], "path string, region_id string, feature string")
+    got = feat.feature_collections(rows, spark.createDataFrame([("a",), ("b",), ("b",)], "path string"))
+    assert "collect_list" not in got._jdf.queryExecution().optimizedPlan().toString()
+    head = '{"type":"FeatureCollection","features":['
+    assert sorted(got.collect()) == [("a", 2, head + "[],{}]}"), ("b", 0, head + "]}")]
+    assert feat.feature_collections(rows).count() == 2
+
+
+def test_counts_carried_from_source_rows_equal_those_of_copies(spark):
+    shapes = [POINT, None, "{", '{"type":"LineString","coordinates":[[0,0],[1,1]]}']
+    df = regions(spark, [{"region_id": f"AA-{i}", "country": "AA", "node_type_slug": "farm", "year_start": 2000, "year_end": 2010, "geometry": g}
+                         for i, g in enumerate(shapes)])
+    plain = feat.assign_layers(tmp.sliced_regions(df), _catalog(df))
+    carried = feat.assign_layers(tmp.sliced_regions(df, carry=feat.GEOMETRY_COUNTS, prepare=feat.with_geometry_counts), _catalog(df), feat.GEOMETRY_COUNTS)
+    for report, expected in ((feat.layer_geometry_types, (4, 1, 1, 0, 0, 0, 1, 1)), (feat.layer_vertex_counts, (2, 3, 2))):
+        assert report(plain).collect() == report(carried).collect()
+        assert report(carried).first()[1:] == expected
