@@ -4,14 +4,18 @@ A polygon's bounding box is covered by up to four square cells just as large as
 so small polygons lie in small cells and large ones in large cells.  A point looks up its
 own cell of every size in use, which leaves the few polygons whose boxes hold it.
 Whether it is inside follows from the edges that a line from the point to
-the right crosses: an odd number means inside, holes included.  Edges are kept
-in bands as high as themselves, so a point meets only edges near its own
-latitude, however long the outline is.
+the right crosses: an odd number means inside, holes included.  An outline travels
+once to the points near it, which are sorted by latitude, so an edge meets only
+the points beside it, however long the outline is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoslice.functions import geojson as G
@@ -22,6 +26,9 @@ POLYGON = ["shape", "member", "part"]
 PORT_SLUGS = ("port", "port-terminal")
 # Cells have sides of 2^n degrees; none is smaller than this power.
 LEAST_LEVEL = -20
+# Points that meet an outline in one go, and comparisons at once, which bound a task's memory.
+POINTS_AT_ONCE = 100_000
+CROSSINGS_AT_ONCE = 1_000_000
 
 
 def _level(size: Column) -> Column:
@@ -33,19 +40,46 @@ def _cell(value: Column, level: Column) -> Column:
     return F.floor(value / F.pow(F.lit(2.0), level)).cast("long")
 
 
-def _edges(shapes: DataFrame) -> DataFrame:
-    """One row per edge of every polygon of ``shapes`` (``shape, members``)."""
-    x, y = (lambda p: F.get(p, 0)), (lambda p: F.get(p, 1))
-
-    def ring_edges(ring: Column) -> Column:
-        # The last position of a ring repeats the first.
-        return F.transform(F.slice(ring, F.lit(2), F.greatest(F.size(ring) - 1, F.lit(0))), lambda p, i: F.struct(
-            x(F.get(ring, i)).alias("x1"), y(F.get(ring, i)).alias("y1"), x(p).alias("x2"), y(p).alias("y2")))
+def _outlines(shapes: DataFrame) -> DataFrame:
+    """One row per polygon of ``shapes`` (``shape, members``), its rings joined in ``xs`` and ``ys`` with NaN after each."""
+    def values(rings: Column, i: int) -> Column:
+        return F.flatten(F.transform(rings, lambda ring: F.concat(F.transform(ring, lambda p: F.get(p, i)), F.array(F.lit(float("nan"))))))
     polygons = F.filter("members", lambda m: m["type"].isin("Polygon", "MultiPolygon"))
     parts = F.flatten(F.transform(polygons, lambda m: F.transform(m["coords"], lambda rings, k: F.struct(
-        m["member"].alias("member"), k.alias("part"), F.flatten(F.transform(rings, ring_edges)).alias("edges")))))
-    return shapes.select("shape", F.inline(parts)).select(*POLYGON, F.inline("edges")) \
-        .withColumn("band", _level(F.abs(F.col("y2") - F.col("y1"))))
+        m["member"].alias("member"), k.alias("part"), values(rings, 0).alias("xs"), values(rings, 1).alias("ys")))))
+    return shapes.select("shape", F.inline(parts)).select(*POLYGON, "xs", "ys")
+
+
+def points_inside(xs: np.ndarray, ys: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Which points (x, y) lie inside an outline, given as in ``_outlines``."""
+    order = np.argsort(y)
+    x, y = x[order], y[order]
+    # No edge leads from one ring to the next.
+    edge = np.flatnonzero(~np.isnan(ys[:-1]) & ~np.isnan(ys[1:]))
+    first = np.searchsorted(y, np.minimum(ys[edge], ys[edge + 1]))
+    beside = np.searchsorted(y, np.maximum(ys[edge], ys[edge + 1])) - first
+    edge, first, beside = edge[beside > 0], first[beside > 0], beside[beside > 0]
+    crossed = np.zeros(len(x), dtype=np.int64)
+    group = np.cumsum(beside) // CROSSINGS_AT_ONCE
+    for part in np.split(np.arange(len(edge)), np.flatnonzero(np.diff(group)) + 1):
+        n = beside[part]
+        e = np.repeat(edge[part], n)
+        at = np.repeat(first[part] - np.cumsum(n) + n, n) + np.arange(len(e))
+        right = x[at] < xs[e] + (y[at] - ys[e]) * (xs[e + 1] - xs[e]) / (ys[e + 1] - ys[e])
+        crossed += np.bincount(at[right], minlength=len(x))
+    inside = np.empty(len(x), dtype=bool)
+    inside[order] = crossed % 2 == 1
+    return inside
+
+
+def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        xs, ys, points = (batch.column(c) for c in ("xs", "ys", "points"))
+        for k, shape in enumerate(batch.column("shape")):
+            x, y = (v.to_numpy(zero_copy_only=False) for v in points[k].values.flatten())
+            inside = points_inside(*(v[k].values.to_numpy(zero_copy_only=False) for v in (xs, ys)), x, y)
+            if inside.any():
+                yield pa.record_batch([pa.array(x[inside]), pa.array(y[inside]), pa.repeat(shape, int(inside.sum()))], ["x", "y", "shape"])
 
 
 def polygons_around(points: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -55,10 +89,10 @@ def polygons_around(points: DataFrame, shapes: DataFrame) -> DataFrame:
     and ``members`` (a member list, see ``functions.geojson``).  Coordinates
     are plane; a point on a border may count as inside or outside.
     """
-    edges = cut_lineage(_edges(shapes))
-    boxes = edges.groupBy(*POLYGON).agg(
-        F.min(F.least("x1", "x2")).alias("left"), F.max(F.greatest("x1", "x2")).alias("right"),
-        F.min(F.least("y1", "y2")).alias("low"), F.max(F.greatest("y1", "y2")).alias("high"), F.collect_set("band").alias("bands")) \
+    outlines = cut_lineage(_outlines(shapes))
+    numbers = lambda c: F.filter(c, lambda v: ~F.isnan(v))
+    boxes = outlines.select(*POLYGON, F.array_min("xs").alias("left"), F.array_max(numbers("xs")).alias("right"),
+                            F.array_min("ys").alias("low"), F.array_max(numbers("ys")).alias("high")).where("right is not null") \
         .withColumn("level", _level(F.greatest(F.col("right") - F.col("left"), F.col("high") - F.col("low"))))
     level = F.col("level")
     covered = cut_lineage(
@@ -69,13 +103,10 @@ def polygons_around(points: DataFrame, shapes: DataFrame) -> DataFrame:
     probes = points.crossJoin(F.broadcast(levels)).select("x", "y", F.explode("levels").alias("level")) \
         .withColumn("cx", _cell(F.col("x"), level)).withColumn("cy", _cell(F.col("y"), level))
     near = probes.join(covered, ["level", "cx", "cy"]).where(F.col("x").between(F.col("left"), F.col("right")) & F.col("y").between(F.col("low"), F.col("high")))
-    near = near.select("x", "y", *POLYGON, F.explode("bands").alias("band")).withColumn("slab", _cell(F.col("y"), F.col("band")))
-    slabs = edges.withColumn("slab", F.explode(F.sequence(
-        _cell(F.least("y1", "y2"), F.col("band")), _cell(F.greatest("y1", "y2"), F.col("band")))))
-    crossed = ((F.col("y1") > F.col("y")) != (F.col("y2") > F.col("y"))) \
-        & (F.col("x") < F.col("x1") + F.try_divide((F.col("y") - F.col("y1")) * (F.col("x2") - F.col("x1")), F.col("y2") - F.col("y1")))
-    return near.join(slabs, [*POLYGON, "band", "slab"]).where(crossed).groupBy("x", "y", *POLYGON).agg(F.count(F.lit(1)).alias("n")) \
-        .where(F.col("n") % 2 == 1).select("x", "y", "shape").distinct()
+    turn = F.floor((F.row_number().over(Window.partitionBy(*POLYGON).orderBy("y")) - 1) / POINTS_AT_ONCE)
+    groups = near.select("x", "y", *POLYGON, turn.alias("turn")).groupBy(*POLYGON, "turn").agg(F.collect_list(F.struct("x", "y")).alias("points"))
+    return groups.join(outlines, POLYGON).select("shape", "xs", "ys", "points") \
+        .mapInArrow(_found, f"x double, y double, shape {shapes.schema['shape'].dataType.simpleString()}").distinct()
 
 
 def locate_ports(layer_rows: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Ports inside regions against a test of every point with every polygon."""
 
 import json
+import math
 import os
 import random
 
+from geoslice.operators import containment
 from geoslice.operators.containment import locate_ports
 from geoslice.plans import region_jobs
-from tests.builders import regions
+from tests.builders import moved_rows, regions
 
 
 def _inside(x, y, polygon):
@@ -36,7 +38,6 @@ def _expected(rows):
 
 
 def _blob(draw, x, y, size):
-    import math
     points = [[x + size * draw.uniform(0.4, 1) * math.cos(a / 9 * 2 * math.pi), y + size * draw.uniform(0.4, 1) * math.sin(a / 9 * 2 * math.pi)] for a in range(9)]
     return points + points[:1]
 
@@ -61,6 +62,18 @@ def test_holes_parts_collections_and_sizes(spark):
     assert set(got) == _expected(rows)
 
 
+def test_a_long_outline_meets_its_points_once(spark, monkeypatch):
+    monkeypatch.setattr(containment, "CROSSINGS_AT_ONCE", 50)
+    draw, n = random.Random(2), 4000
+    ring = [[(3 + math.sin(40 * a)) * math.cos(a), (3 + math.sin(40 * a)) * math.sin(a)] for a in (2 * math.pi * k / n for k in range(n))]
+    ring.append(ring[0])
+    points = [(draw.uniform(-4, 4), draw.uniform(-4, 4)) for _ in range(40)]
+    shapes = spark.createDataFrame([(7, [(0, "Polygon", [[ring]])])], "shape long, members array<struct<member: int, type: string, coords: array<array<array<array<double>>>>>>")
+    around = containment.polygons_around(spark.createDataFrame(points, "x double, y double"), shapes)
+    assert {(r.x, r.y) for r in around.collect()} == {p for p in points if _inside(*p, [ring])}
+    assert moved_rows(around) < n
+
+
 def test_no_rows(spark):
     assert locate_ports(regions(spark, [])).count() == 0
 
