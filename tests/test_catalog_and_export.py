@@ -11,7 +11,7 @@ from geoslice.operators import catalog as cat
 from geoslice.operators import features as feat
 from geoslice.operators import temporal as tmp
 from geoslice.plans import export as ex
-from geoslice.sinks.files import write_text_files
+from geoslice.sinks.files import read_text, write_text_files
 from tests.builders import POINT, regions
 
 BASE = "https://maps.example.org/data/"
@@ -285,3 +285,17 @@ def test_counts_carried_from_source_rows_equal_those_of_copies(spark):
     for report, expected in ((feat.layer_geometry_types, (4, 1, 1, 0, 0, 0, 1, 1)), (feat.layer_vertex_counts, (2, 3, 2))):
         assert report(plain).collect() == report(carried).collect()
         assert report(carried).first()[1:] == expected
+
+
+def test_tasks_share_a_large_file(spark, out_dir):
+    rows = spark.range(5000).selectExpr("if(id % 10 = 0, 'a/small', 'a/large') path", "lpad(id, 5, '0') o", "concat('é', id) piece", "false bad_item",
+                                        "if(id < 2, '<', null) header")
+    rows = rows.unionByName(spark.sql("select 'a/empty' path, '' o, cast(null as string) piece, false bad_item, cast(null as string) header")) \
+        .unionByName(spark.sql("select 'a/bad' path, '' o, 'x' piece, true bad_item, cast(null as string) header"))
+    whole = write_text_files(rows, f"{out_dir}/whole", ["o", "piece"], header="[", sep=",", footer="]", fail_on_bad=True)
+    shared = write_text_files(rows, f"{out_dir}/shared", ["o", "piece"], header="[", sep=",", footer="]", fail_on_bad=True, split=True)
+    assert sorted(shared.collect()) == sorted(whole.collect())
+    assert sorted(os.listdir(f"{out_dir}/shared/a")) == ["empty", "large", "small"]
+    for name in ("empty", "large", "small"):
+        assert read_text(f"{out_dir}/shared", f"a/{name}") == read_text(f"{out_dir}/whole", f"a/{name}")
+    assert read_text(f"{out_dir}/shared", "a/large").startswith("<é1,é2,é3")
