@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from geoslice.llm.id_filter import rows_among
 from geoslice.llm.shingles import SHINGLE_WORDS, mix, shingle_sets
-from geoslice.operators.common import cut_lineage
+from geoslice.operators.common import cut_lineage, free_unused
 from geoslice.operators.components import connected_components
 from geoslice.session import checkpoint_dir
 
@@ -208,6 +208,7 @@ def link_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     frequent = postings.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where("df > 1").select("token")
     # Copies of a text fall together before rows meet by text.
     members = cut_lineage(postings.join(frequent, "token").distinct().join(nodes.select("key", "n"), "key"))
+    free_unused(spark)
 
     def checked(pairs: DataFrame) -> DataFrame:
         """Links among candidate pairs ``a, b`` of node keys: suffix filter, then the texts, once per pair."""
@@ -221,7 +222,10 @@ def link_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         # One copy of each text is enough, however many rows hold it.
         texts = cut_lineage(texts.mapInArrow(_own_texts(words), "key long, text string").groupBy("key").agg(F.first("text").alias("text")))
         with_texts = likely.join(texts.toDF("b", "tb"), "b").join(texts.toDF("a", "ta"), "a").select("a", "b", "ta", "tb")
-        return cut_lineage(with_texts.mapInArrow(_verify(words, percent), "a long, b long"))
+        linked = cut_lineage(with_texts.mapInArrow(_verify(words, percent), "a long, b long"))
+        del likely, wanted, texts, with_texts
+        free_unused(spark)
+        return linked
 
     # Sets of similar sizes share a leader, so that the length filter spares most of them.
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100.0 / percent)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoslice.operators.common import cut_lineage
+from geoslice.operators.common import cut_lineage, free_unused
 from geoslice.session import checkpoint_dir
 
 
@@ -43,6 +43,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         small = large.join(small_min, "u").select(F.col("v").alias("u"), F.col("m").alias("v")) \
             .unionByName(small_min.select("u", F.col("m").alias("v")))
         current = cut_lineage(small.where("u <> v").distinct())
+    free_unused(edges.sparkSession)
     ends = pairs.select(F.col("u").alias("node")).unionByName(pairs.select(F.col("v").alias("node"))).distinct()
     return ends.join(current.withColumnRenamed("u", "node"), "node", "left") \
         .select("node", F.coalesce("v", "node").alias("component"))
