@@ -10,8 +10,8 @@ to a size that every task can hold.  A text whose prefix has only shingles of
 its own leaves at once.
 
 Texts with equal sets are one node.  Groups may hold any number of nodes, so
-pairs are not enumerated within them: nodes are first compared with one leader
-per prefix shingle, a few times over, and only nodes that are then still in
+pairs are not enumerated within them: nodes are first compared with a few leaders
+per prefix shingle, all in one go, and only nodes that are then still in
 different groups are compared with each other.  No link between groups is missed.
 """
 
@@ -41,8 +41,8 @@ RANGE_BITS = 16
 CLASSES = 256
 # A class of this size may hold more.
 FULL_CLASS = 32767
-# Times that nodes are compared with leaders, others each time, before groups are compared with each other.
-LEADER_ROUNDS = 3
+# Leaders of a shingle, with which nodes are compared before groups are compared with each other.
+LEADERS = 3
 
 
 def _prefix_length(n: int, percent: int) -> int:
@@ -227,22 +227,21 @@ def link_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         free_unused(spark)
         return linked
 
-    # Sets of similar sizes share a leader, so that the length filter spares most of them.
+    # Sets of similar sizes share leaders, so that the length filter spares most of them.
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100.0 / percent)))
-    placed, stars = members.withColumn("g", F.col("key")), None
-    for turn in range(LEADER_ROUNDS):
-        banded = placed.withColumn("band", band)
-        leaders = banded.groupBy("token", "band") \
-            .agg(F.min(F.struct(F.xxhash64("key", F.lit(turn)).alias("h"), "key", "n", "i", "g")).alias("l"),
-                 F.min("g").alias("low"), F.max("g").alias("high")).where("low <> high") \
-            .select("token", "band", F.col("l.key").alias("a"), F.col("l.n").alias("na"), F.col("l.i").alias("ia"), F.col("l.g").alias("ga"))
-        sized = banded.select("token", "band", F.col("key").alias("b"), F.col("n").alias("nb"), F.col("i").alias("ib"), F.col("g").alias("gb"))
-        found = checked(sized.join(leaders, ["token", "band"]).where("ga <> gb")
-                        .where(_length_fits(percent) & _position_fits(percent)).select("a", "b"))
-        stars = found if stars is None else stars.unionByName(found)
-        groups = connected_components(stars, "a", "b")
-        placed = cut_lineage(members.join(groups.withColumnRenamed("node", "key"), "key", "left")
-                             .withColumn("g", F.coalesce("component", "key")).drop("component"))
+    banded = members.withColumn("band", band)
+    leaders = banded.groupBy("token", "band") \
+        .agg(F.array(*[F.min(F.struct(F.xxhash64("key", F.lit(turn)).alias("h"), "key", "n", "i")) for turn in range(LEADERS)]).alias("l"),
+             F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high") \
+        .select("token", "band", F.explode(F.array_distinct(F.transform("l", lambda x: x.dropFields("h")))).alias("l")) \
+        .select("token", "band", F.col("l.key").alias("a"), F.col("l.n").alias("na"), F.col("l.i").alias("ia"))
+    sized = banded.select("token", "band", F.col("key").alias("b"), F.col("n").alias("nb"), F.col("i").alias("ib"))
+    # Two leaders meet each other twice.
+    stars = checked(sized.join(leaders, ["token", "band"]).where("a <> b").where(_length_fits(percent) & _position_fits(percent))
+                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    groups = connected_components(stars, "a", "b")
+    placed = cut_lineage(members.join(groups.withColumnRenamed("node", "key"), "key", "left")
+                         .withColumn("g", F.coalesce("component", "key")).drop("component"))
     mixed = placed.groupBy("token").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low <> high").select("token")
     per_group = placed.join(mixed, "token").groupBy("token", "g") \
         .agg(F.min("n").alias("low"), F.max("n").alias("high"), F.min("i").alias("first"))
@@ -252,10 +251,13 @@ def link_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     meet = left.join(right, "token").where("ga < gb") \
         .where((100 * F.col("ha") >= percent * F.col("lb")) & (100 * F.col("hb") >= percent * F.col("la"))) \
         .where((100 + percent) * F.least(F.col("ha") - F.col("fa"), F.col("hb") - F.col("fb")) >= percent * (F.col("la") + F.col("lb"))) \
-        .select("token", "ga", "gb")
+        .select("token", "ga", "gb", "lb", "hb", "fb")
     a = placed.select("token", F.col("g").alias("ga"), F.col("key").alias("a"), F.col("n").alias("na"), F.col("i").alias("ia"))
     b = placed.select("token", F.col("g").alias("gb"), F.col("key").alias("b"), F.col("n").alias("nb"), F.col("i").alias("ib"))
-    across = checked(meet.join(a, ["token", "ga"]).join(b, ["token", "gb"])
+    # So a node stands for itself only at groups that may hold a match for it.
+    able = meet.join(a, ["token", "ga"]).where((100 * F.col("na") >= percent * F.col("lb")) & (100 * F.col("hb") >= percent * F.col("na"))) \
+        .where((100 + percent) * F.least(F.col("na") - F.col("ia"), F.col("hb") - F.col("fb")) >= percent * (F.col("na") + F.col("lb")))
+    across = checked(able.select("token", "gb", "a", "na", "ia").join(b, ["token", "gb"])
                      .where(_length_fits(percent) & _position_fits(percent)).select("a", "b"))
 
     linked = connected_components(stars.unionByName(across), "a", "b").withColumnRenamed("node", "key")

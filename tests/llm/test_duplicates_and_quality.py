@@ -7,9 +7,11 @@ import re
 
 import pytest
 
+from geoslice.llm import ngram_join
 from geoslice.llm.ngram_join import _suffix_fits, link_groups
 from geoslice.llm.quality_ratio import judge_quality
 from geoslice.llm.queries import judged_documents
+from geoslice.operators.components import connected_components
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -108,3 +110,11 @@ def test_counts_of_odd_texts(judged):
     assert counts(203) == (240, 240, 0, 0, 240, True)
     assert counts(204)[3:] == (1, 0, False)
     assert judged[100].n_symbols == 600
+
+
+def test_components_are_sought_twice_however_many_leaders(spark, monkeypatch):
+    calls = []
+    monkeypatch.setattr(ngram_join, "connected_components", lambda *a: calls.append(a) or connected_components(*a))
+    rows = [(k, _text(*range(1000, 1080)) + f" tail{k}") for k in range(6)]
+    found = link_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0} and len(calls) == 2
